@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import glob
 import math
 import os
@@ -50,8 +51,10 @@ def _normal(v):
             return None
     except (TypeError, ValueError):
         pass
-    if hasattr(v, "isoformat") and not isinstance(v, str):
-        return v.isoformat()[:10] if len(v.isoformat()) == 10 else v.isoformat()
+    if isinstance(v, datetime.datetime):
+        return _normal(pd.Timestamp(v))
+    if isinstance(v, datetime.date):
+        return (v - datetime.date(1970, 1, 1)).days * 86_400_000_000
     return v
 
 
