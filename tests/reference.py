@@ -80,8 +80,11 @@ def _close(a, b) -> bool:
 
 def assert_same(spark_df, sql: str, folder: str) -> None:
     """The Spark answer equals the SQL answer as a multiset of rows, columns in order."""
-    got = spark_df.toPandas()
-    want = duck_frame(sql, folder)
+    assert_frame_equal_rows(spark_df.toPandas(), duck_frame(sql, folder))
+
+
+def assert_frame_equal_rows(got: pd.DataFrame, want: pd.DataFrame) -> None:
+    """Two frames hold the same multiset of rows, with the same column names in order."""
     assert list(got.columns) == list(want.columns), (list(got.columns), list(want.columns))
     g, _ = _rows(got)
     w, _ = _rows(want)
