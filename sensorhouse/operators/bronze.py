@@ -35,6 +35,17 @@ _JSON_OPTIONS = {"allowSingleQuotes": "false", "mode": "PERMISSIVE"}
 BRONZE_TEXT_COLUMNS: tuple[str, ...] = EVENT_FIELDS
 
 
+def fence(df: DataFrame) -> DataFrame:
+    """Keep later filters from being rewritten into copies of expensive expressions.
+
+    Catalyst pushes a filter below a projection by substituting the
+    projected expressions, so a filter on a parsed column would parse every
+    line again.  Rows are passed through a one-element ``inline``; filters on
+    its output cannot move below it, and the parse runs once per row.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
+
+
 def is_blank(line: Column) -> Column:
     return line.rlike(f"^{WHITE_SPACE}*$")
 
@@ -56,12 +67,14 @@ def parse_lines(lines: DataFrame, file_col: str = "source_file", line_col: str =
     as_array = F.from_json(F.concat(F.lit("["), text, F.lit(",{}]")), ArrayType(_EVENT_VARIANTS), _JSON_OPTIONS)
     extra = [c for c in lines.columns if c not in (file_col, line_col, "line")]
     nonblank = lines.filter(~is_blank(F.col("line")))
-    parsed = nonblank.select(
-        F.col(file_col).alias("_source_file"),
-        F.col(line_col).alias("_source_line"),
-        *extra,
-        text.alias("_text"),
-        as_array.alias("_arr"),
+    parsed = fence(
+        nonblank.select(
+            F.col(file_col).alias("_source_file"),
+            F.col(line_col).alias("_source_line"),
+            *extra,
+            text.alias("_text"),
+            as_array.alias("_arr"),
+        )
     )
     ok = F.coalesce((F.size("_arr") == 2) & F.col("_arr")[0].isNotNull(), F.lit(False))
     return parsed.select(
@@ -107,7 +120,7 @@ def coerced_fields() -> list[Column]:
 def coerce(parsed: DataFrame) -> DataFrame:
     """Typed rows: location and metadata columns, then the 14 coerced event fields."""
     keep = [c for c in parsed.columns if c != "_event"]
-    return parsed.select(*keep, *coerced_fields())
+    return fence(parsed.select(*keep, *coerced_fields()))
 
 
 def line_outcomes(

@@ -9,6 +9,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -77,7 +78,8 @@ def run_silver_layer(
     replace earlier output.  Counts are observed while writing.
     """
     silver_path, quarantine_path = f"{out_folder}/silver", f"{out_folder}/quarantine"
-    outcomes = bronze.line_outcomes(lines, rules)
+    # Both outputs and the counts read one parse of the landing lines.
+    outcomes = bronze.line_outcomes(lines, rules).persist(StorageLevel.MEMORY_AND_DISK)
 
     rejected_obs = Observation("rejected")
     rejected = (
@@ -98,6 +100,7 @@ def run_silver_layer(
     rejected_n, written_n = rejected_obs.get["n"], written_obs.get["n"]
     # The sort samples its input, so a count observed below it would see rows twice.
     valid_n = _valid_lines(outcomes)
+    outcomes.unpersist()
     run = LandingRun(
         silver_path,
         quarantine_path,

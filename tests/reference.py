@@ -43,7 +43,7 @@ def _normal(v):
     if isinstance(v, (list, tuple)):
         return tuple(_normal(x) for x in v)
     if isinstance(v, dict):
-        return tuple((k, _normal(x)) for k, x in v.items())
+        return tuple(_normal(x) for x in v.values())
     if isinstance(v, (pd.Timestamp,)):
         return v.value
     try:
