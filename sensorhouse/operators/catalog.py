@@ -45,8 +45,14 @@ def flatten_buildings(buildings: DataFrame) -> DataFrame:
     """One row per room with 1-based building, floor and room positions.
 
     Null or empty floor and room arrays give no rows.  Also carries
-    ``rooms_before``: rooms on earlier floors of the same building.
+    ``rooms_before``: rooms on earlier floors of the same building.  Each
+    explode keeps only the columns it needs, so a floor's room array is never
+    copied onto each of its rooms.
     """
+    sizes = F.transform(F.coalesce("floors", F.array()), lambda f: _room_count(f["rooms"]))
+    before = F.transform(
+        sizes, lambda _s, i: F.aggregate(F.slice(sizes, 1, i), F.lit(0).cast("bigint"), lambda a, x: a + x)
+    )
     floors = buildings.select(
         "list_position",
         "building_id",
@@ -54,12 +60,10 @@ def flatten_buildings(buildings: DataFrame) -> DataFrame:
         "city",
         "state",
         "timezone",
-        F.posexplode("floors").alias("_fpos", "_floor"),
-        "floors",
-    )
-    earlier = F.slice("floors", 1, F.col("_fpos"))
-    rooms_before = F.aggregate(earlier, F.lit(0).cast("bigint"), lambda acc, f: acc + _room_count(f["rooms"]))
-    rooms = floors.select(
+        F.posexplode(F.arrays_zip(F.col("floors").alias("floor"), before.alias("rooms_before"))).alias(
+            "_fpos", "_z"
+        ),
+    ).select(
         "list_position",
         (F.col("_fpos") + 1).cast("bigint").alias("floor_position"),
         "building_id",
@@ -67,9 +71,12 @@ def flatten_buildings(buildings: DataFrame) -> DataFrame:
         "city",
         "state",
         "timezone",
-        F.col("_floor.floor_number").alias("floor"),
-        rooms_before.alias("rooms_before"),
-        F.posexplode("_floor.rooms").alias("_rpos", "_room"),
+        F.col("_z.floor.floor_number").alias("floor"),
+        F.col("_z.rooms_before").alias("rooms_before"),
+        F.col("_z.floor.rooms").alias("_rooms"),
+    )
+    rooms = floors.select(
+        *[c for c in floors.columns if c != "_rooms"], F.posexplode("_rooms").alias("_rpos", "_room")
     )
     return rooms.select(
         "list_position",
