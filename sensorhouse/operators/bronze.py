@@ -11,7 +11,7 @@ shape fails.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType, VariantType
 
@@ -22,7 +22,6 @@ from sensorhouse.functions.coercion import (
     variant_string,
     whole_number,
 )
-from sensorhouse.operators.dedup import arrival_rank
 from sensorhouse.operators.validation import is_valid
 from sensorhouse.settings import DEFAULT_RULES, EVENT_FIELDS, LANDING_ARRIVAL, READINGS, TEXT_FIELDS
 
@@ -126,19 +125,28 @@ def coerce(parsed: DataFrame) -> DataFrame:
 def line_outcomes(
     lines: DataFrame, rules=None, file_col: str = "source_file", line_col: str = "line_no"
 ) -> DataFrame:
-    """Every landing line with its fate: blank, parse_error, invalid, duplicate or kept.
+    """Every non-blank landing line with its fate: parse_error, invalid, duplicate or kept.
 
     ``kept`` is the first valid line per event_id by (file, line) in any
-    file; later valid copies are ``duplicate`` whatever their payload.
+    file; later valid copies are ``duplicate`` whatever their payload.  One
+    pass: a single window ranks valid lines within their event_id, while
+    each rejected line is its own window group, so rejected lines (parse
+    errors have no event_id) never pile up in one task.
     Columns: the coerced bronze columns plus ``outcome``.
     """
     rules = rules or DEFAULT_RULES
     typed = coerce(parse_lines(lines, file_col, line_col))
-    ok = ~F.col("_parse_error") & is_valid(rules)
-    valid = arrival_rank(typed.filter(ok), "event_id", LANDING_ARRIVAL, "_rank").withColumn(
-        "outcome", F.when(F.col("_rank") == 1, "kept").otherwise("duplicate")
+    flagged = typed.withColumn("_ok", ~F.col("_parse_error") & is_valid(rules))
+    group = F.when(F.col("_ok"), F.col("event_id")).otherwise(
+        F.concat_ws("|", F.col("_source_file"), F.col("_source_line").cast("string"))
     )
-    rejected = typed.filter(~ok).withColumn("_rank", F.lit(None).cast("int")).withColumn(
-        "outcome", F.when(F.col("_parse_error"), "parse_error").otherwise("invalid")
+    ranked = flagged.withColumn("_group", group).withColumn(
+        "_rank", F.row_number().over(Window.partitionBy("_ok", "_group").orderBy(*LANDING_ARRIVAL))
     )
-    return valid.unionByName(rejected).drop("_rank")
+    outcome = (
+        F.when(F.col("_parse_error"), "parse_error")
+        .when(~F.col("_ok"), "invalid")
+        .when(F.col("_rank") == 1, "kept")
+        .otherwise("duplicate")
+    )
+    return ranked.withColumn("outcome", outcome).drop("_ok", "_group", "_rank")

@@ -27,45 +27,72 @@ def _recent(silver: DataFrame, as_of: Column, days: int) -> DataFrame:
 def energy_forecast(silver: DataFrame, history_days: int = 7, as_of: Column | None = None) -> DataFrame:
     """Each room's energy use for each hour of the coming day.
 
-    The forecast for an hour is the mean of the room's energy totals at the
-    same UTC hour of day over the last ``history_days`` days (hours without
-    readings count as missing, not zero), with the spread of those totals.
-    The coming day is the 24 hours after the latest hour in the data, or
-    after ``as_of``.
+    A room's hourly energy totals over the last ``history_days`` days give
+    its overall hourly mean and a mean per UTC hour of day.  The hour-of-day
+    deviation is trusted only as far as it exceeds noise: it is scaled by
+    ``max(0, 1 - (noise / n) / spread)``, where noise is the variance of
+    totals within an hour slot, n the totals per slot and spread the
+    variance of the slot means (empirical-Bayes shrinkage).  A room with no
+    daily pattern is forecast at its mean; bounds are two deviations.  The
+    coming day is the 24 hours after the latest hour in the data, or after
+    ``as_of``.
     """
     latest = as_of if as_of is not None else silver.agg(F.max("timestamp")).scalar()
     recent = _recent(silver, latest, history_days)
     hourly = recent.groupBy("room_id", utc_hour("timestamp").alias("hour")).agg(
         F.sum("energy_usage").alias("energy")
     )
-    profile = hourly.groupBy("room_id", F.hour("hour").alias("hour_of_day")).agg(
-        F.avg("energy").alias("_mean"),
-        F.stddev_samp("energy").alias("_sd"),
+    slots = hourly.groupBy("room_id", F.hour("hour").alias("hour_of_day")).agg(
+        F.avg("energy").alias("_slot_mean"),
+        F.var_samp("energy").alias("_slot_var"),
         F.count(F.lit(1)).alias("history_hours"),
     )
-    first_hour = F.timestamp_micros(
-        F.unix_micros(latest) - F.pmod(F.unix_micros(latest), F.lit(_HOUR_MICROS)) + F.lit(_HOUR_MICROS)
+    rooms = hourly.groupBy("room_id").agg(
+        F.avg("energy").alias("_room_mean"), F.stddev_samp("energy").alias("_room_sd")
     )
-    horizon = F.explode(F.sequence(F.lit(0), F.lit(23))).alias("step")
-    ahead = profile.select(F.col("room_id").alias("_r")).distinct().select("_r", horizon).select(
-        "_r",
-        F.timestamp_micros(F.unix_micros(first_hour) + F.col("step") * F.lit(_HOUR_MICROS)).alias("forecast_hour"),
+    spread = slots.groupBy("room_id").agg(
+        F.var_samp("_slot_mean").alias("_spread"),
+        F.avg("_slot_var").alias("_noise"),
+        F.avg("history_hours").alias("_n"),
     )
-    return (
-        ahead.join(
-            profile,
-            (F.col("_r") == F.col("room_id")) & (F.hour("forecast_hour") == F.col("hour_of_day")),
-            "left",
-        )
+    trust = F.greatest(
+        F.lit(0.0),
+        F.lit(1.0) - F.coalesce(F.col("_noise") / F.col("_n") / F.col("_spread"), F.lit(1.0)),
+    )
+    profile = (
+        slots.join(rooms, "room_id")
+        .join(spread, "room_id")
         .select(
-            F.col("_r").alias("room_id"),
-            "forecast_hour",
-            round2(F.coalesce("_mean", F.lit(0.0))).alias("forecast_energy_usage"),
-            round2(F.greatest(F.lit(0.0), F.col("_mean") - 2 * F.coalesce("_sd", F.lit(0.0)))).alias("lower_bound"),
-            round2(F.col("_mean") + 2 * F.coalesce("_sd", F.lit(0.0))).alias("upper_bound"),
-            F.coalesce("history_hours", F.lit(0)).alias("history_hours"),
+            "room_id",
+            "hour_of_day",
+            "history_hours",
+            (F.col("_room_mean") + trust * (F.col("_slot_mean") - F.col("_room_mean"))).alias("_mean"),
+            F.coalesce("_room_sd", F.lit(0.0)).alias("_sd"),
         )
     )
+    first_hour = F.timestamp_micros(
+        F.unix_micros(latest) - F.pmod(F.unix_micros(latest), F.lit(_HOUR_MICROS)) + F.lit(_HOUR_MICROS)
+    )
+    ahead = rooms.select(F.col("room_id").alias("_r"), "_room_mean", "_room_sd").select(
+        "*", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("step")
+    ).withColumn(
+        "forecast_hour", F.timestamp_micros(F.unix_micros(first_hour) + F.col("step") * F.lit(_HOUR_MICROS))
+    )
+    joined = ahead.join(
+        profile,
+        (F.col("_r") == F.col("room_id")) & (F.hour("forecast_hour") == F.col("hour_of_day")),
+        "left",
+    )
+    mean = F.coalesce("_mean", "_room_mean")
+    sd = F.coalesce("_sd", "_room_sd", F.lit(0.0))
+    return joined.select(
+        F.col("_r").alias("room_id"),
+        "forecast_hour",
+        round2(mean).alias("forecast_energy_usage"),
+        round2(F.greatest(F.lit(0.0), mean - 2 * sd)).alias("lower_bound"),
+        round2(mean + 2 * sd).alias("upper_bound"),
+        F.coalesce("history_hours", F.lit(0)).cast("bigint").alias("history_hours"),
+    )
 
 
 def anomaly_model(silver: DataFrame) -> DataFrame:
