@@ -45,6 +45,20 @@ def fence(df: DataFrame) -> DataFrame:
     return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread a batch input over all cores when it arrives in fewer partitions.
+
+    Parsing is the costliest per-line step and runs before any shuffle, so
+    an input read as one split (one small file, one row group) would be
+    parsed by one task.  Large inputs already have many splits and pass
+    through unchanged.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def is_blank(line: Column) -> Column:
     return line.rlike(f"^{WHITE_SPACE}*$")
 
@@ -65,7 +79,7 @@ def parse_lines(lines: DataFrame, file_col: str = "source_file", line_col: str =
     text = stripped(F.col("line"))
     as_array = F.from_json(F.concat(F.lit("["), text, F.lit(",{}]")), ArrayType(_EVENT_VARIANTS), _JSON_OPTIONS)
     extra = [c for c in lines.columns if c not in (file_col, line_col, "line")]
-    nonblank = lines.filter(~is_blank(F.col("line")))
+    nonblank = spread_small_input(lines).filter(~is_blank(F.col("line")))
     parsed = fence(
         nonblank.select(
             F.col(file_col).alias("_source_file"),

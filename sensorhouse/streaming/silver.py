@@ -1,14 +1,17 @@
-"""Streaming Silver: from a typed event feed, or from landing files as they land."""
+"""Streaming Silver: from a typed event feed, or from landing files as they land.
+
+Each Silver micro-batch is written to its own folder, once: a replayed batch
+finds its folder committed and writes nothing, so downstream readers never
+see a row twice.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from sensorhouse.operators import bronze
@@ -31,28 +34,50 @@ LANDING_ARRIVAL_ORDER: tuple[str, ...] = ("arrived_at", "_source_file", "_source
 
 
 def keep_first_arrival(valid: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
-    """Streaming keep-first: per key, the first row by ``order`` ever seen; later rows are dropped.
-
-    State is one Boolean per key in the state store, with no timeout, so a
-    copy arriving days later is still recognised.  Within a micro-batch the
-    rows of a key are ordered explicitly, since a shuffle does not keep
-    arrival order.
+    """Streaming keep-first state: per key, the first row by ``order`` ever seen.
+
+    A streaming aggregation (update mode) keeps, per key, the row with the
+    smallest arrival key (``min_by``, so order inside a micro-batch does not
+    matter) and the first and last micro-batch times that touched the key.
+    A key is new in a micro-batch exactly when both times are that batch's
+    time (replays reuse the recorded batch time).  There is no watermark:
+    a copy arriving days later still finds its key.
     """
-    order = list(order)
-    schema = valid.schema
-
-    def first_unseen(
-        _key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-    ) -> Iterator[pd.DataFrame]:
-        frames = list(batches)
-        if state.exists or not frames:
+    columns = list(valid.columns)
+    stamped = valid.withColumn("_batch_time", F.current_timestamp())
+    return stamped.groupBy(key).agg(
+        F.min_by(F.struct(*columns), F.struct(*order)).alias("_first"),
+        F.min("_batch_time").alias("_first_batch"),
+        F.max("_batch_time").alias("_last_batch"),
+    )
+
+
+def _hadoop_path_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
+def _append_first_arrivals(silver_path: str, columns: Sequence[str]):
+    """foreachBatch writer: new keys' first rows into ``silver_path/batch-<id>``, once per batch id."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        target = f"{silver_path}/batch-{batch_id:012d}"
+        if _hadoop_path_exists(batch.sparkSession, f"{target}/_SUCCESS"):
             return
-        rows = pd.concat(frames) if len(frames) > 1 else frames[0]
-        state.update((True,))
-        yield rows.sort_values(order, kind="mergesort").head(1)
+        new = batch.filter(F.col("_first_batch") == F.col("_last_batch")).select("_first.*")
+        new.select(*columns).write.mode("overwrite").parquet(target)
 
-    return valid.groupBy(key).applyInPandasWithState(
-        first_unseen, schema, "seen boolean", "append", "NoTimeout"
+    return write
+
+
+def _first_arrival_sink(rows: DataFrame, silver_path: str, checkpoint: str, columns: Sequence[str]) -> StreamingQuery:
+    return (
+        rows.writeStream.outputMode("update")
+        .foreachBatch(_append_first_arrivals(silver_path, columns))
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
     )
 
 
@@ -97,14 +122,19 @@ def start_typed_silver(
     invalid = flagged.filter(~F.col("_valid")).drop("_valid")
     silver = keep_first_arrival(valid, "event_id", TYPED_ARRIVAL_ORDER)
     return [
-        _file_sink(silver, silver_path, f"{checkpoint_root}/silver"),
+        _first_arrival_sink(silver, silver_path, f"{checkpoint_root}/silver", valid.columns),
         _file_sink(invalid, quarantine_path, f"{checkpoint_root}/quarantine"),
     ]
 
 
 def read_typed_silver(spark: SparkSession, silver_path: str) -> DataFrame:
-    """The committed rows of a streaming typed Silver sink."""
-    return spark.read.schema(TYPED_FEED_SCHEMA).parquet(silver_path)
+    """The committed rows of a streaming typed Silver (all micro-batch folders)."""
+    return spark.read.schema(TYPED_FEED_SCHEMA).option("recursiveFileLookup", "true").parquet(silver_path)
+
+
+def silver_stream(spark: SparkSession, silver_path: str, schema: StructType = TYPED_FEED_SCHEMA) -> DataFrame:
+    """New Silver rows as a stream, for tables kept downstream of Silver."""
+    return spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(silver_path)
 
 
 def landing_line_stream(spark: SparkSession, landing_root: str, files_per_batch: int = 64) -> DataFrame:
@@ -166,7 +196,7 @@ def start_landing_silver(
     )
     silver = keep_first_arrival(valid, "event_id", LANDING_ARRIVAL_ORDER)
     return [
-        _file_sink(silver, silver_path, f"{checkpoint_root}/silver"),
+        _first_arrival_sink(silver, silver_path, f"{checkpoint_root}/silver", SILVER_COLUMNS),
         _file_sink(rejected, quarantine_path, f"{checkpoint_root}/quarantine"),
     ]
 
