@@ -137,7 +137,7 @@ def silver_stream(spark: SparkSession, silver_path: str, schema: StructType = TY
     return spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(silver_path)
 
 
-def landing_line_stream(spark: SparkSession, landing_root: str, files_per_batch: int = 64) -> DataFrame:
+def landing_line_stream(spark: SparkSession, landing_root: str, files_per_batch: int = 1000) -> DataFrame:
     """Landing files as they arrive, oldest first, split into numbered physical lines.
 
     A landing file lands whole, so each new file is read as one text value

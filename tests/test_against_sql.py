@@ -2,7 +2,7 @@
 
 import pytest
 
-from sensorhouse.plans import catalog, faults, gold, insights, typed
+from sensorhouse.plans import catalog, faults, gold, insights, refresh, typed
 from tests.reference import assert_same, data_dir
 
 JOBS = [
@@ -38,6 +38,7 @@ JOBS = [
     (catalog, "catalog_mismatches"),
     (catalog, "silent_devices"),
     (catalog, "template_range_breaches"),
+    (refresh, "gold_layer"),
 ]
 
 
