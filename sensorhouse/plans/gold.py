@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sensorhouse.operators import metrics
 from sensorhouse.operators.silver import typed_silver
