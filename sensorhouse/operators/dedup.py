@@ -20,8 +20,3 @@ def keep_first(df: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
         "_arrival_rank"
     )
 
-
-def arrival_rank(df: DataFrame, key: str, order: Sequence[str], name: str = "arrival_rank") -> DataFrame:
-    """Number the rows of each key from 1 in arrival order."""
-    w = Window.partitionBy(key).orderBy(*[F.col(c).asc_nulls_last() for c in order])
-    return df.withColumn(name, F.row_number().over(w))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorhouse.functions.draws import DEFAULT_SEED, uniform_draw
-from sensorhouse.operators.dedup import arrival_rank
+from sensorhouse.operators.quality import rank_valid_first
 from sensorhouse.operators.validation import is_valid
 from sensorhouse.settings import DEFAULT_RULES, ValidationRules
 
@@ -81,11 +81,8 @@ def detection_report(
     injected: DataFrame, order: tuple[str, ...], rules: ValidationRules = DEFAULT_RULES
 ) -> DataFrame:
     """Per fault kind ('none' for clean rows): rows, rejected, duplicates removed and kept."""
-    valid = is_valid(rules)
-    flagged = injected.withColumn("_valid", valid)
-    ranked = arrival_rank(flagged.filter("_valid"), "event_id", order, "_rank").unionByName(
-        flagged.filter(~F.col("_valid")).withColumn("_rank", F.lit(None).cast("int"))
-    )
+    flagged = injected.withColumn("_valid", is_valid(rules))
+    ranked = rank_valid_first(flagged, "_valid", order)
     return (
         ranked.withColumn("fault", F.coalesce("fault", F.lit("none")))
         .groupBy("fault")
@@ -93,6 +90,6 @@ def detection_report(
             F.count(F.lit(1)).alias("rows"),
             F.count_if(~F.col("_valid")).alias("rejected"),
             F.count_if(F.col("_valid") & (F.col("_rank") > 1)).alias("duplicates_removed"),
-            F.count_if(F.col("_rank") == 1).alias("kept"),
+            F.count_if(F.col("_valid") & (F.col("_rank") == 1)).alias("kept"),
         )
     )
