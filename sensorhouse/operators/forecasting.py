@@ -115,13 +115,15 @@ def score_anomalies(
     readings, ``top_metric`` the reading that gave it.  A reading is
     anomalous above ``threshold``, or when outside its room type's template
     range (if templates are given).  The model has one row per room type and
-    reading, so it is broadcast after a size check.
+    reading.  It is derived from Silver, so it is not counted up front (that
+    would compute it twice); adaptive execution sees its measured size after
+    the aggregation and broadcasts it when small.
     """
     wide = model.groupBy("room_type").pivot("metric", list(READINGS)).agg(
         F.first("mean").alias("mean"), F.first("deviation").alias("sd")
     )
     scored = silver.select("event_id", "device_id", "room_type", "timestamp", *READINGS).join(
-        broadcast_if_small(wide), "room_type", "left"
+        wide, "room_type", "left"
     )
     z = {
         m: F.when(F.col(f"{m}_sd") > 0, F.abs(F.col(m) - F.col(f"{m}_mean")) / F.col(f"{m}_sd")).otherwise(F.lit(0.0))
