@@ -136,7 +136,9 @@ def offline_intervals(
     last time of each non-empty bucket, a table far smaller than Silver.
     """
     bucket_micros = bucket_hours * 3_600_000_000
-    events = silver.select(
+    # Equal timestamps never make a gap, so a pile of identical times (a clock
+    # reset) collapses map-side before any window sees it.
+    events = silver.select("device_id", "timestamp").distinct().select(
         "device_id",
         "timestamp",
         F.floor(F.unix_micros("timestamp") / F.lit(bucket_micros)).alias("_bucket"),

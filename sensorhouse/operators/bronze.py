@@ -11,7 +11,7 @@ shape fails.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType, VariantType
 
@@ -22,6 +22,7 @@ from sensorhouse.functions.coercion import (
     variant_string,
     whole_number,
 )
+from sensorhouse.operators.dedup import keep_first
 from sensorhouse.operators.validation import is_valid
 from sensorhouse.settings import DEFAULT_RULES, EVENT_FIELDS, LANDING_ARRIVAL, READINGS, TEXT_FIELDS
 
@@ -136,31 +137,19 @@ def coerce(parsed: DataFrame) -> DataFrame:
     return fence(parsed.select(*keep, *coerced_fields()))
 
 
-def line_outcomes(
+def typed_lines(
     lines: DataFrame, rules=None, file_col: str = "source_file", line_col: str = "line_no"
 ) -> DataFrame:
-    """Every non-blank landing line with its fate: parse_error, invalid, duplicate or kept.
-
-    ``kept`` is the first valid line per event_id by (file, line) in any
-    file; later valid copies are ``duplicate`` whatever their payload.  One
-    pass: a single window ranks valid lines within their event_id, while
-    each rejected line is its own window group, so rejected lines (parse
-    errors have no event_id) never pile up in one task.
-    Columns: the coerced bronze columns plus ``outcome``.
+    """Non-blank landing lines parsed and coerced, with ``_ok``: parsed and valid.
+
+    Among ``_ok`` lines, the first per event_id by (file, line) in any file
+    is kept; later valid copies are duplicates whatever their payload.
     """
     rules = rules or DEFAULT_RULES
     typed = coerce(parse_lines(lines, file_col, line_col))
-    flagged = typed.withColumn("_ok", ~F.col("_parse_error") & is_valid(rules))
-    group = F.when(F.col("_ok"), F.col("event_id")).otherwise(
-        F.concat_ws("|", F.col("_source_file"), F.col("_source_line").cast("string"))
-    )
-    ranked = flagged.withColumn("_group", group).withColumn(
-        "_rank", F.row_number().over(Window.partitionBy("_ok", "_group").orderBy(*LANDING_ARRIVAL))
-    )
-    outcome = (
-        F.when(F.col("_parse_error"), "parse_error")
-        .when(~F.col("_ok"), "invalid")
-        .when(F.col("_rank") == 1, "kept")
-        .otherwise("duplicate")
-    )
-    return ranked.withColumn("outcome", outcome).drop("_ok", "_group", "_rank")
+    return typed.withColumn("_ok", ~F.col("_parse_error") & is_valid(rules))
+
+
+def kept_lines(typed: DataFrame) -> DataFrame:
+    """The first valid line of each event_id, by a top-1 limit per event (no hot-key gathering)."""
+    return keep_first(typed.filter("_ok"), "event_id", LANDING_ARRIVAL)

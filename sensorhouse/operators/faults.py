@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorhouse.functions.draws import DEFAULT_SEED, uniform_draw
-from sensorhouse.operators.quality import rank_valid_first
 from sensorhouse.operators.validation import is_valid
 from sensorhouse.settings import DEFAULT_RULES, ValidationRules
 
@@ -80,16 +79,30 @@ def inject_duplicates(
 def detection_report(
     injected: DataFrame, order: tuple[str, ...], rules: ValidationRules = DEFAULT_RULES
 ) -> DataFrame:
-    """Per fault kind ('none' for clean rows): rows, rejected, duplicates removed and kept."""
-    flagged = injected.withColumn("_valid", is_valid(rules))
-    ranked = rank_valid_first(flagged, "_valid", order)
+    """Per fault kind ('none' for clean rows): rows, rejected, duplicates removed and kept.
+
+    Copies of an event are exact copies, so all of them carry the same fault
+    and validity; the first valid copy by ``order`` is kept, so an event is
+    kept exactly once when it has any valid copy.  Kept rows per fault are
+    therefore its distinct valid event ids, and the whole report is one
+    aggregation with a map-side partial step, however many copies an event has.
+    """
+    valid = is_valid(rules)
     return (
-        ranked.withColumn("fault", F.coalesce("fault", F.lit("none")))
+        injected.withColumn("_valid", valid)
+        .withColumn("fault", F.coalesce("fault", F.lit("none")))
         .groupBy("fault")
         .agg(
             F.count(F.lit(1)).alias("rows"),
             F.count_if(~F.col("_valid")).alias("rejected"),
-            F.count_if(F.col("_valid") & (F.col("_rank") > 1)).alias("duplicates_removed"),
-            F.count_if(F.col("_valid") & (F.col("_rank") == 1)).alias("kept"),
+            F.count_if("_valid").alias("_valid_rows"),
+            F.count_distinct(F.when(F.col("_valid"), F.col("event_id"))).alias("kept"),
+        )
+        .select(
+            "fault",
+            "rows",
+            "rejected",
+            (F.col("_valid_rows") - F.col("kept")).alias("duplicates_removed"),
+            "kept",
         )
     )

@@ -25,7 +25,7 @@ from pyspark.sql.types import (
 from sensorhouse.functions.coercion import variant_string
 from sensorhouse.functions.timefn import utc_date
 from sensorhouse.operators import bronze
-from sensorhouse.session import new_run_folder
+from sensorhouse.session import new_run_folder, scratch_root
 from sensorhouse.settings import DEFAULT_RULES, EVENT_FIELDS, LANDING_ARRIVAL, READINGS, ValidationRules
 from sensorhouse.sources.tables import sensor_lines
 
@@ -79,11 +79,11 @@ def run_silver_layer(
     """
     silver_path, quarantine_path = f"{out_folder}/silver", f"{out_folder}/quarantine"
     # Both outputs and the counts read one parse of the landing lines.
-    outcomes = bronze.line_outcomes(lines, rules).persist(StorageLevel.MEMORY_AND_DISK)
+    typed = bronze.typed_lines(lines, rules).persist(StorageLevel.MEMORY_AND_DISK)
 
     rejected_obs = Observation("rejected")
     rejected = (
-        outcomes.filter(F.col("outcome").isin("parse_error", "invalid"))
+        typed.filter(~F.col("_ok"))
         .withColumn("_raw_record", F.col("_line_text"))
         .select(*QUARANTINE_COLUMNS)
         .observe(rejected_obs, F.count(F.lit(1)).alias("n"))
@@ -91,7 +91,7 @@ def run_silver_layer(
     rejected.write.mode("overwrite").options(**JSON_LINES_OPTIONS).json(quarantine_path)
 
     written_obs = Observation("written")
-    kept = outcomes.filter(F.col("outcome") == "kept").select(*SILVER_COLUMNS)
+    kept = bronze.kept_lines(typed).select(*SILVER_COLUMNS)
     ordered = kept.orderBy("timestamp", *LANDING_ARRIVAL).observe(written_obs, F.count(F.lit(1)).alias("n"))
     ordered.withColumn("event_date", utc_date("timestamp")).write.mode("overwrite").partitionBy(
         "event_date"
@@ -99,8 +99,8 @@ def run_silver_layer(
 
     rejected_n, written_n = rejected_obs.get["n"], written_obs.get["n"]
     # The sort samples its input, so a count observed below it would see rows twice.
-    valid_n = _valid_lines(outcomes)
-    outcomes.unpersist()
+    valid_n = typed.filter("_ok").count()
+    typed.unpersist()
     run = LandingRun(
         silver_path,
         quarantine_path,
@@ -119,10 +119,6 @@ def run_silver_layer(
     return run
 
 
-def _valid_lines(outcomes: DataFrame) -> int:
-    return outcomes.filter(F.col("outcome").isin("kept", "duplicate")).count()
-
-
 def read_silver(spark: SparkSession, path: str) -> DataFrame:
     """Silver written by :func:`run_silver_layer`, with its full schema even when empty."""
     return spark.read.schema(SILVER_SCHEMA).parquet(path).select(*SILVER_COLUMNS)
@@ -139,30 +135,66 @@ def bronze_scan_lines(lines: DataFrame) -> DataFrame:
 
 
 def silver_run_counts_of(lines: DataFrame, rules: ValidationRules = DEFAULT_RULES) -> DataFrame:
-    """One row: lines loaded, rejected, removed as duplicates and written by a Silver run."""
-    out = bronze.line_outcomes(lines, rules)
-    return out.agg(
+    """One row: lines loaded, rejected, removed as duplicates and written by a Silver run.
+
+    Every event with a valid line has exactly one kept line, so the written
+    count is the number of distinct valid event ids; the whole report is one
+    aggregation over one parse.
+    """
+    ok = F.col("_ok")
+    totals = bronze.typed_lines(lines, rules).agg(
         F.count(F.lit(1)).alias("loaded"),
-        F.count_if(F.col("outcome").isin("parse_error", "invalid")).alias("rejected"),
-        F.count_if(F.col("outcome") == "duplicate").alias("duplicates_removed"),
-        F.count_if(F.col("outcome") == "kept").alias("written"),
+        F.count_if(~ok).alias("rejected"),
+        F.count_if(ok).alias("_valid"),
+        F.count_distinct(F.when(ok, F.col("event_id"))).alias("written"),
+    )
+    return totals.select(
+        "loaded", "rejected", (F.col("_valid") - F.col("written")).alias("duplicates_removed"), "written"
     )
 
 
 def quality_by_file_of(lines: DataFrame, rules: ValidationRules = DEFAULT_RULES) -> DataFrame:
-    """Per landing file: lines, blank lines, parse errors, invalid, duplicates removed, kept."""
-    blanks = lines.filter(bronze.is_blank(F.col("line"))).select(
-        "source_file", F.lit("blank").alias("outcome")
+    """Per landing file: lines, blank lines, parse errors, invalid, duplicates removed, kept.
+
+    A narrow projection of the parse (file, line, flags, event id) is
+    checkpointed so the lines are parsed once; the kept line of each event
+    (the smallest (file, line) among its valid lines) is an aggregation per
+    event, and every count is an aggregation per file.
+    """
+    typed = bronze.typed_lines(lines, rules).select(
+        "_source_file", "_source_line", "_parse_error", "_ok", "event_id"
+    )
+    scratch_root(lines.sparkSession)
+    typed = typed.checkpoint(eager=True)
+    blanks = (
+        lines.filter(bronze.is_blank(F.col("line")))
+        .groupBy(F.col("source_file").alias("_source_file"))
+        .agg(F.count(F.lit(1)).alias("blank_lines"))
+    )
+    per_file = typed.groupBy("_source_file").agg(
+        F.count(F.lit(1)).alias("_parsed"),
+        F.count_if("_parse_error").alias("parse_errors"),
+        F.count_if(~F.col("_parse_error") & ~F.col("_ok")).alias("invalid"),
+        F.count_if("_ok").alias("_valid"),
     )
-    parsed = bronze.line_outcomes(lines, rules).select(F.col("_source_file").alias("source_file"), "outcome")
-    o = F.col("outcome")
-    return blanks.unionByName(parsed).groupBy("source_file").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count_if(o == "blank").alias("blank_lines"),
-        F.count_if(o == "parse_error").alias("parse_errors"),
-        F.count_if(o == "invalid").alias("invalid"),
-        F.count_if(o == "duplicate").alias("duplicates_removed"),
-        F.count_if(o == "kept").alias("kept"),
+    kept = (
+        typed.filter("_ok")
+        .groupBy("event_id")
+        .agg(F.min(F.struct("_source_file", "_source_line")).alias("_first"))
+        .groupBy(F.col("_first._source_file").alias("_source_file"))
+        .agg(F.count(F.lit(1)).alias("kept"))
+    )
+    zero = F.lit(0).cast("bigint")
+    joined = per_file.join(blanks, "_source_file", "full").join(kept, "_source_file", "left")
+    b, p, v, k = (F.coalesce(c, zero) for c in ("blank_lines", "_parsed", "_valid", "kept"))
+    return joined.select(
+        F.col("_source_file").alias("source_file"),
+        (b + p).alias("lines"),
+        b.alias("blank_lines"),
+        F.coalesce("parse_errors", zero).alias("parse_errors"),
+        F.coalesce("invalid", zero).alias("invalid"),
+        (v - k).alias("duplicates_removed"),
+        k.alias("kept"),
     )
 
 

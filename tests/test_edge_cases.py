@@ -122,8 +122,8 @@ def test_parse_errors_keep_raw_text(spark, line):
 
 
 def test_empty_object_is_rejected_but_not_a_parse_error(spark):
-    out = bronze.line_outcomes(_lines(spark, ["{}"])).first()
-    assert out._parse_error is False and out.outcome == "invalid"
+    out = bronze.typed_lines(_lines(spark, ["{}"])).first()
+    assert out._parse_error is False and out._ok is False
 
 
 @pytest.mark.parametrize(
