@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from sensorhouse.functions.numeric import round2
 from sensorhouse.functions.timefn import minutes_between, utc_hour
-from sensorhouse.operators.joins import broadcast_if_small
+from sensorhouse.operators.joins import DIMENSION_BROADCAST_ROWS, broadcast_if_small
 from sensorhouse.settings import DEFAULT_HEALTH, READINGS, HealthRules
 
 _HOUR_MICROS = 3_600_000_000
@@ -115,13 +115,19 @@ def score_anomalies(
     readings, ``top_metric`` the reading that gave it.  A reading is
     anomalous above ``threshold``, or when outside its room type's template
     range (if templates are given).  The model has one row per room type and
-    reading.  It is derived from Silver, so it is not counted up front (that
-    would compute it twice); adaptive execution sees its measured size after
-    the aggregation and broadcasts it when small.
+    reading.  Room types are few, so a shuffle join on them would put whole
+    room types in single tasks; the model is broadcast instead.  It is
+    derived from Silver and cannot be counted cheaply, so when templates are
+    given it is restricted to their room types and the (stored, cheaply
+    checked) templates table bounds its size.  Room types without a template
+    then have no model and score 0.  Without templates, adaptive execution
+    decides from the model's measured size.
     """
     wide = model.groupBy("room_type").pivot("metric", list(READINGS)).agg(
         F.first("mean").alias("mean"), F.first("deviation").alias("sd")
     )
+    if templates is not None and templates.limit(DIMENSION_BROADCAST_ROWS + 1).count() <= DIMENSION_BROADCAST_ROWS:
+        wide = F.broadcast(wide.join(templates.select("room_type"), "room_type", "left_semi"))
     scored = silver.select("event_id", "device_id", "room_type", "timestamp", *READINGS).join(
         wide, "room_type", "left"
     )
