@@ -30,6 +30,9 @@ TYPED_FEED_SCHEMA = StructType(
     ]
 )
 TYPED_ARRIVAL_ORDER: tuple[str, ...] = ("ingested_at", "source_file", "source_line")
+
+# Process what is available, then stop; pass e.g. {"processingTime": "1 minute"} to keep running.
+AVAILABLE_NOW = {"availableNow": True}
 LANDING_ARRIVAL_ORDER: tuple[str, ...] = ("arrived_at", "_source_file", "_source_line")
 
 
@@ -71,12 +74,14 @@ def _append_first_arrivals(silver_path: str, columns: Sequence[str]):
     return write
 
 
-def _first_arrival_sink(rows: DataFrame, silver_path: str, checkpoint: str, columns: Sequence[str]) -> StreamingQuery:
+def _first_arrival_sink(
+    rows: DataFrame, silver_path: str, checkpoint: str, columns: Sequence[str], trigger: dict
+) -> StreamingQuery:
     return (
         rows.writeStream.outputMode("update")
         .foreachBatch(_append_first_arrivals(silver_path, columns))
         .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
+        .trigger(**trigger)
         .start()
     )
 
@@ -92,13 +97,13 @@ def typed_feed_stream(spark: SparkSession, feed_path: str, files_per_batch: int
     )
 
 
-def _file_sink(df: DataFrame, path: str, checkpoint: str) -> StreamingQuery:
+def _file_sink(df: DataFrame, path: str, checkpoint: str, trigger: dict) -> StreamingQuery:
     return (
         df.writeStream.format("parquet")
         .option("path", path)
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
-        .trigger(availableNow=True)
+        .trigger(**trigger)
         .start()
     )
 
@@ -109,6 +114,7 @@ def start_typed_silver(
     quarantine_path: str,
     checkpoint_root: str,
     rules: ValidationRules = DEFAULT_RULES,
+    trigger: dict = AVAILABLE_NOW,
 ) -> list[StreamingQuery]:
     """Start the Silver and quarantine queries over a typed event stream.
 
@@ -122,8 +128,8 @@ def start_typed_silver(
     invalid = flagged.filter(~F.col("_valid")).drop("_valid")
     silver = keep_first_arrival(valid, "event_id", TYPED_ARRIVAL_ORDER)
     return [
-        _first_arrival_sink(silver, silver_path, f"{checkpoint_root}/silver", valid.columns),
-        _file_sink(invalid, quarantine_path, f"{checkpoint_root}/quarantine"),
+        _first_arrival_sink(silver, silver_path, f"{checkpoint_root}/silver", valid.columns, trigger),
+        _file_sink(invalid, quarantine_path, f"{checkpoint_root}/quarantine", trigger),
     ]
 
 
@@ -180,6 +186,7 @@ def start_landing_silver(
     quarantine_path: str,
     checkpoint_root: str,
     rules: ValidationRules = DEFAULT_RULES,
+    trigger: dict = AVAILABLE_NOW,
 ) -> list[StreamingQuery]:
     """Start Silver and quarantine queries over a stream of landing lines.
 
@@ -196,8 +203,8 @@ def start_landing_silver(
     )
     silver = keep_first_arrival(valid, "event_id", LANDING_ARRIVAL_ORDER)
     return [
-        _first_arrival_sink(silver, silver_path, f"{checkpoint_root}/silver", SILVER_COLUMNS),
-        _file_sink(rejected, quarantine_path, f"{checkpoint_root}/quarantine"),
+        _first_arrival_sink(silver, silver_path, f"{checkpoint_root}/silver", SILVER_COLUMNS, trigger),
+        _file_sink(rejected, quarantine_path, f"{checkpoint_root}/quarantine", trigger),
     ]
 
 
