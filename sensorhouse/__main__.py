@@ -43,7 +43,7 @@ JOBS = {
         (catalog, ["flatten_buildings", "rooms_without_template", "device_catalog", "catalog_mismatches",
                    "silent_devices", "template_range_breaches"]),
         (landing, ["malformed_lines", "parse_readings", "parse_timestamps", "coerce_events",
-                   "silver_run_counts", "quality_by_file", "quarantine_records"]),
+                   "silver_run_counts", "quality_by_file", "quarantine_records", "quarantine_reasons"]),
         (refresh, ["gold_layer", "bronze_append"]),
         (predictive, ["energy_forecast", "anomaly_model", "predictive_maintenance"]),
     ]

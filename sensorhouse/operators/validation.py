@@ -58,12 +58,16 @@ def with_validity(df: DataFrame, rules: ValidationRules = DEFAULT_RULES) -> Data
 def rule_violations(
     df: DataFrame, keys: tuple[str, ...], rules: ValidationRules = DEFAULT_RULES
 ) -> DataFrame:
-    """One row per (keys, broken rule) with the row's event_id.
+    """One row per (keys, broken rule) with the row's event_id."""
+    return rule_violations_of_checks(df, keys, rule_checks(rules))
 
-    The rules are unpivoted with a stack over a narrow projection, so the
+
+def rule_violations_of_checks(df: DataFrame, keys: tuple[str, ...], checks: dict[str, Column]) -> DataFrame:
+    """One row per (keys, check that is true) with the row's event_id.
+
+    The checks are unpivoted with a stack over a narrow projection, so the
     plan stays one scan with no shuffle.
     """
-    checks = rule_checks(rules)
     flagged = df.select(
         *keys, "event_id", *[c.alias(f"_broken_{name}") for name, c in checks.items()]
     )

@@ -25,6 +25,7 @@ from pyspark.sql.types import (
 from sensorhouse.functions.coercion import variant_string
 from sensorhouse.functions.timefn import utc_date
 from sensorhouse.operators import bronze
+from sensorhouse.operators.validation import rule_checks, rule_violations_of_checks
 from sensorhouse.session import new_run_folder, scratch_root
 from sensorhouse.settings import DEFAULT_RULES, EVENT_FIELDS, LANDING_ARRIVAL, READINGS, ValidationRules
 from sensorhouse.sources.tables import sensor_lines
@@ -198,6 +199,23 @@ def quality_by_file_of(lines: DataFrame, rules: ValidationRules = DEFAULT_RULES)
     )
 
 
+def quarantine_reasons_of(lines: DataFrame, rules: ValidationRules = DEFAULT_RULES) -> DataFrame:
+    """One row per rejected landing line and broken rule: parse_error alone for a line that is
+    not one JSON object, otherwise each validation rule its coerced fields break."""
+    typed = bronze.typed_lines(lines, rules)
+    parse_error = F.col("_parse_error")
+    checks = {"parse_error": parse_error}
+    checks.update({name: ~parse_error & broken for name, broken in rule_checks(rules).items()})
+    return rule_violations_of_checks(typed, ("_source_file", "_source_line"), checks).select(
+        F.col("_source_file").alias("source_file"), F.col("_source_line").alias("line_no"), "rule", "event_id"
+    )
+
+
+def quarantine_reasons(spark: SparkSession, folder: str) -> DataFrame:
+    """Why each rejected landing line was rejected, one row per broken rule."""
+    return quarantine_reasons_of(sensor_lines(spark, folder))
+
+
 def malformed_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Landing lines that are not exactly one JSON object, with text and arrival time."""
     parsed = bronze.parse_lines(sensor_lines(spark, folder))

@@ -226,3 +226,27 @@ def quality_by_file(lines):
     return pd.DataFrame([{"source_file": f, "lines": d["lines"], "blank_lines": d["blank"], "parse_errors": d["error"],
                           "invalid": d["invalid"], "duplicates_removed": d["duplicate"], "kept": d["kept"]}
                          for f, d in per.items()])
+
+
+RULES = [
+    ("missing_field", lambda ev: any(ev[c] is None for c in EVENT_FIELDS)),
+    ("temperature_range", lambda ev: ev["temperature"] is not None and not 50 <= ev["temperature"] <= 120),
+    ("humidity_range", lambda ev: ev["humidity"] is not None and not 0 <= ev["humidity"] <= 100),
+    ("air_quality_range", lambda ev: ev["air_quality"] is not None and not 0 <= ev["air_quality"] <= 500),
+    ("energy_negative", lambda ev: ev["energy_usage"] is not None and ev["energy_usage"] < 0),
+    ("occupancy_negative", lambda ev: ev["occupancy"] is not None and ev["occupancy"] < 0),
+]
+
+
+def quarantine_reasons(lines):
+    out = []
+    for r in outcomes(lines):
+        if r["kind"] == "error":
+            out.append({"source_file": r["source_file"], "line_no": r["line_no"], "rule": "parse_error",
+                        "event_id": None})
+        elif r["kind"] == "invalid":
+            for name, broken in RULES:
+                if broken(r["ev"]):
+                    out.append({"source_file": r["source_file"], "line_no": r["line_no"], "rule": name,
+                                "event_id": r["ev"]["event_id"]})
+    return pd.DataFrame(out)

@@ -19,6 +19,7 @@ JOBS = [
     "silver_run_counts",
     "quality_by_file",
     "quarantine_records",
+    "quarantine_reasons",
 ]
 
 
