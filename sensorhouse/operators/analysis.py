@@ -126,30 +126,25 @@ def room_renames(silver: DataFrame) -> DataFrame:
     )
 
 
-def offline_intervals(
-    silver: DataFrame, rules: HealthRules = DEFAULT_HEALTH, bucket_hours: int = 1
-) -> DataFrame:
-    """Gaps longer than the offline limit between a device's consecutive events.
-
-    Consecutive pairs inside a (device, time bucket) come from a window over
-    that bucket only; pairs that straddle buckets come from the first and
-    last time of each non-empty bucket, a table far smaller than Silver.
+def consecutive_gaps(silver: DataFrame, bucket_hours: int = 1) -> DataFrame:
+    """Every pair of a device's consecutive distinct event times: device_id, gap_start, gap_end.
+
+    Equal timestamps never make a gap, so a pile of identical times (a
+    clock reset) collapses map-side before any window sees it.  Pairs inside
+    a (device, time bucket) come from a window over that bucket only; pairs
+    that straddle buckets come from the first and last time of each
+    non-empty bucket, a table far smaller than Silver.
     """
     bucket_micros = bucket_hours * 3_600_000_000
-    # Equal timestamps never make a gap, so a pile of identical times (a clock
-    # reset) collapses map-side before any window sees it.
     events = silver.select("device_id", "timestamp").distinct().select(
         "device_id",
         "timestamp",
         F.floor(F.unix_micros("timestamp") / F.lit(bucket_micros)).alias("_bucket"),
     )
-    limit = F.lit(rules.offline_after_minutes)
-
     inner_w = Window.partitionBy("device_id", "_bucket").orderBy("timestamp")
     inner = events.select(
         "device_id", F.lag("timestamp").over(inner_w).alias("gap_start"), F.col("timestamp").alias("gap_end")
     )
-
     edges = events.groupBy("device_id", "_bucket").agg(
         F.min("timestamp").alias("_first"), F.max("timestamp").alias("_last")
     )
@@ -157,11 +152,46 @@ def offline_intervals(
     across = edges.select(
         "device_id", F.lag("_last").over(edge_w).alias("gap_start"), F.col("_first").alias("gap_end")
     )
+    return inner.unionByName(across).filter(F.col("gap_start").isNotNull())
 
-    gaps = inner.unionByName(across).filter(F.col("gap_start").isNotNull())
+
+def offline_intervals(
+    silver: DataFrame, rules: HealthRules = DEFAULT_HEALTH, bucket_hours: int = 1
+) -> DataFrame:
+    """Gaps longer than the offline limit between a device's consecutive events."""
     minutes = minutes_between("gap_end", "gap_start")
-    return gaps.filter(minutes > limit).select(
-        "device_id", "gap_start", "gap_end", round2(minutes).alias("gap_minutes")
+    return (
+        consecutive_gaps(silver, bucket_hours)
+        .filter(minutes > F.lit(rules.offline_after_minutes))
+        .select("device_id", "gap_start", "gap_end", round2(minutes).alias("gap_minutes"))
+    )
+
+
+def device_uptime(silver: DataFrame, rules: HealthRules = DEFAULT_HEALTH, bucket_hours: int = 1) -> DataFrame:
+    """Per device and UTC day of the earlier event: minutes covered by consecutive events at
+    most the offline limit apart, minutes of longer silences, and the covered share."""
+    # Sums are taken in whole microseconds, so they do not depend on the order rows are added.
+    micros = F.unix_micros("gap_end") - F.unix_micros("gap_start")
+    online = micros <= F.lit(int(rules.offline_after_minutes * 60_000_000))
+    zero = F.lit(0).cast("bigint")
+    per_day = (
+        consecutive_gaps(silver, bucket_hours)
+        .select("device_id", utc_date("gap_start").alias("event_date"), micros.alias("_us"), online.alias("_on"))
+        .groupBy("device_id", "event_date")
+        .agg(
+            F.sum(F.when(F.col("_on"), F.col("_us")).otherwise(zero)).alias("_covered"),
+            F.sum(F.when(~F.col("_on"), F.col("_us")).otherwise(zero)).alias("_silent"),
+            F.count_if(~F.col("_on")).alias("silences"),
+        )
+    )
+    per_minute = F.lit(60_000_000.0)
+    return per_day.select(
+        "device_id",
+        "event_date",
+        round2(F.col("_covered") / per_minute).alias("covered_minutes"),
+        round2(F.col("_silent") / per_minute).alias("silent_minutes"),
+        "silences",
+        round2(F.col("_covered") / (F.col("_covered") + F.col("_silent"))).alias("uptime_share"),
     )
 
 

@@ -54,6 +54,11 @@ def offline_intervals(spark: SparkSession, folder: str) -> DataFrame:
     return analysis.offline_intervals(silver_of(spark, folder))
 
 
+def device_uptime(spark: SparkSession, folder: str) -> DataFrame:
+    """Per device and UTC day, minutes covered by readings at most five minutes apart."""
+    return analysis.device_uptime(silver_of(spark, folder))
+
+
 def reading_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     """Temperatures more than three deviations from their device's own mean."""
     return analysis.reading_anomalies(silver_of(spark, folder))
@@ -152,3 +157,21 @@ SELECT event_id, s.device_id, "timestamp", temperature, (temperature - m) / sd A
 FROM typed_silver s JOIN stats USING (device_id)
 WHERE sd > 0 AND abs((temperature - m) / sd) > 3
 """
+
+# Covered and silent minutes per device and UTC day of the earlier event of each consecutive pair.
+DEVICE_UPTIME_SQL = f"""
+WITH {TYPED_SILVER_SQL},
+times AS (SELECT DISTINCT device_id, "timestamp" FROM typed_silver),
+pairs AS (SELECT device_id, lag("timestamp") OVER (PARTITION BY device_id ORDER BY "timestamp") AS gap_start,
+  "timestamp" AS gap_end FROM times),
+gaps AS (SELECT device_id, CAST(gap_start AS DATE) AS event_date,
+  epoch_us(gap_end) - epoch_us(gap_start) AS us FROM pairs WHERE gap_start IS NOT NULL),
+days AS (SELECT device_id, event_date,
+  SUM(CASE WHEN us <= 300000000 THEN us ELSE 0 END) AS covered,
+  SUM(CASE WHEN us > 300000000 THEN us ELSE 0 END) AS silent,
+  COUNT(*) FILTER (WHERE us > 300000000) AS silences FROM gaps GROUP BY ALL)
+SELECT device_id, event_date, {round2_sql('covered / 60e6')} AS covered_minutes,
+  {round2_sql('silent / 60e6')} AS silent_minutes, silences,
+  {round2_sql('CAST(covered AS DOUBLE) / (covered + silent)')} AS uptime_share
+FROM days
+"""

@@ -29,6 +29,7 @@ JOBS = [
     (insights, "room_renames"),
     (insights, "offline_intervals"),
     (insights, "reading_anomalies"),
+    (insights, "device_uptime"),
     (faults, "inject_faults"),
     (faults, "inject_duplicates"),
     (faults, "fault_detection_check"),
