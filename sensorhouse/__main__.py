@@ -37,7 +37,8 @@ JOBS = {
                  "duplicate_report", "quality_by_device"]),
         (insights, ["busiest_devices", "building_metrics", "daily_energy_by_building",
                     "hourly_energy_by_room_type", "device_hourly_coverage", "late_events", "moved_devices",
-                    "room_renames", "offline_intervals", "reading_anomalies", "device_uptime"]),
+                    "room_renames", "offline_intervals", "reading_anomalies", "device_uptime",
+                    "room_occupancy_profile"]),
         (estimates, ["approx_unique_devices", "approx_temperature_quantiles", "approx_heavy_devices"]),
         (faults, ["inject_faults", "inject_duplicates", "fault_detection_check"]),
         (catalog, ["flatten_buildings", "rooms_without_template", "device_catalog", "catalog_mismatches",

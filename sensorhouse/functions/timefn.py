@@ -30,3 +30,12 @@ def utc_date(ts: Column | str) -> Column:
 def minutes_between(later: Column | str, earlier: Column | str) -> Column:
     """Signed difference in minutes, to the microsecond."""
     return (F.unix_micros(_col(later)) - F.unix_micros(_col(earlier))) / F.lit(_MICROS_PER_MINUTE)
+
+
+def utc_hour_of_week(ts: Column | str) -> Column:
+    """Hour of the UTC week, 0 for Monday 00:00 to 167 for Sunday 23:00 (1970-01-01 was a Thursday)."""
+    micros = F.unix_micros(_col(ts))
+    days = F.floor(micros / F.lit(_MICROS_PER_DAY))
+    weekday = F.pmod(days + 3, F.lit(7))
+    hour = F.pmod(F.floor(micros / F.lit(_MICROS_PER_HOUR)), F.lit(24))
+    return (weekday * 24 + hour).cast("int")

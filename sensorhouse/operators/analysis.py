@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorhouse.functions.numeric import exact_mean, round2, total
-from sensorhouse.functions.timefn import minutes_between, utc_date, utc_hour
+from sensorhouse.functions.timefn import minutes_between, utc_date, utc_hour, utc_hour_of_week
 from sensorhouse.settings import DEFAULT_HEALTH, HealthRules, TYPED_ARRIVAL
 
 
@@ -75,6 +75,19 @@ def device_hourly_coverage(silver: DataFrame) -> DataFrame:
     )
 
 
+def room_occupancy_profile(silver: DataFrame) -> DataFrame:
+    """Per room and UTC hour of the week: readings, mean occupancy (exact, 2 dp) and peak occupancy."""
+    return (
+        silver.withColumn("hour_of_week", utc_hour_of_week("timestamp"))
+        .groupBy("room_id", "hour_of_week")
+        .agg(
+            F.count(F.lit(1)).alias("readings"),
+            round2(exact_mean("occupancy")).alias("average_occupancy"),
+            F.max("occupancy").alias("peak_occupancy"),
+        )
+    )
+
+
 def late_events(silver: DataFrame, late_after_minutes: float = 60.0) -> DataFrame:
     """Per UTC event date: events, those ingested over an hour late, and the largest lag."""
     lag = minutes_between("ingested_at", "timestamp")

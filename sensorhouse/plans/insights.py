@@ -34,6 +34,11 @@ def device_hourly_coverage(spark: SparkSession, folder: str) -> DataFrame:
     return analysis.device_hourly_coverage(silver_of(spark, folder))
 
 
+def room_occupancy_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Each room's mean and peak occupancy per UTC hour of the week, for space planning."""
+    return analysis.room_occupancy_profile(silver_of(spark, folder))
+
+
 def late_events(spark: SparkSession, folder: str) -> DataFrame:
     """Per event day, valid events ingested more than an hour after their timestamp."""
     return analysis.late_events(silver_of(spark, folder))
@@ -175,3 +180,12 @@ SELECT device_id, event_date, {round2_sql('covered / 60e6')} AS covered_minutes,
   {round2_sql('CAST(covered AS DOUBLE) / (covered + silent)')} AS uptime_share
 FROM days
 """
+
+# Mean and peak occupancy per room and UTC hour of the week (Monday 00:00 is 0).
+ROOM_OCCUPANCY_PROFILE_SQL = f"""
+WITH {TYPED_SILVER_SQL}
+SELECT room_id, CAST((isodow("timestamp") - 1) * 24 + hour("timestamp") AS INTEGER) AS hour_of_week,
+  COUNT(*) AS readings, {round2_sql(exact_mean_sql('occupancy'))} AS average_occupancy,
+  MAX(occupancy) AS peak_occupancy
+FROM typed_silver GROUP BY ALL
+"""

@@ -30,6 +30,7 @@ JOBS = [
     (insights, "offline_intervals"),
     (insights, "reading_anomalies"),
     (insights, "device_uptime"),
+    (insights, "room_occupancy_profile"),
     (faults, "inject_faults"),
     (faults, "inject_duplicates"),
     (faults, "fault_detection_check"),
