@@ -42,7 +42,7 @@ JOBS = {
         (estimates, ["approx_unique_devices", "approx_temperature_quantiles", "approx_heavy_devices"]),
         (faults, ["inject_faults", "inject_duplicates", "fault_detection_check"]),
         (catalog, ["flatten_buildings", "rooms_without_template", "device_catalog", "catalog_mismatches",
-                   "silent_devices", "template_range_breaches"]),
+                   "silent_devices", "template_range_breaches", "catalog_coverage"]),
         (landing, ["malformed_lines", "parse_readings", "parse_timestamps", "coerce_events",
                    "silver_run_counts", "quality_by_file", "quarantine_records", "quarantine_reasons"]),
         (refresh, ["gold_layer", "bronze_append"]),

@@ -176,6 +176,23 @@ def silent_devices(silver: DataFrame, rooms: DataFrame, window_minutes: float =
     )
 
 
+def catalog_coverage(silver: DataFrame, rooms: DataFrame, window_minutes: float = 24 * 60.0) -> DataFrame:
+    """Per registry building: its rooms, and how many of their devices sent a valid event in
+    the last ``window_minutes`` before the latest event (reporting) or not (silent)."""
+    latest = silver.agg(F.max("timestamp")).scalar()
+    cutoff = F.timestamp_micros(F.unix_micros(latest) - F.lit(int(window_minutes * 60_000_000)))
+    recent = silver.filter(F.col("timestamp") >= cutoff).select("device_id").distinct().withColumn(
+        "_reporting", F.lit(True)
+    )
+    per_room = rooms.select("building_id", "building", "device_id").join(recent, "device_id", "left")
+    reporting = F.coalesce(F.col("_reporting"), F.lit(False))
+    return per_room.groupBy("building_id", "building").agg(
+        F.count(F.lit(1)).alias("rooms"),
+        F.count_if(reporting).alias("reporting_rooms"),
+        F.count_if(~reporting).alias("silent_rooms"),
+    )
+
+
 def template_range_breaches(silver: DataFrame, templates: DataFrame) -> DataFrame:
     """One row per Silver reading outside its room type's template range."""
     pairs = {

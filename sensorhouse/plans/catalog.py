@@ -61,6 +61,11 @@ def silent_devices(spark: SparkSession, folder: str) -> DataFrame:
     return catalog.silent_devices(silver_of(spark, folder), catalog.catalog_rooms(buildings(spark, folder)))
 
 
+def catalog_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per building, registry rooms whose device reported a valid event in the last day, and those silent."""
+    return catalog.catalog_coverage(silver_of(spark, folder), catalog.catalog_rooms(buildings(spark, folder)))
+
+
 def template_range_breaches(spark: SparkSession, folder: str) -> DataFrame:
     """Valid readings outside their room type's template range."""
     return catalog.template_range_breaches(silver_of(spark, folder), room_templates(spark, folder))
@@ -141,3 +146,15 @@ m AS (
 SELECT event_id, device_id, metric, value, CAST(r[1] AS DOUBLE) AS range_min, CAST(r[2] AS DOUBLE) AS range_max
 FROM m WHERE value < r[1] OR value > r[2]
 """
+
+# Registry rooms per building with and without a valid event in the last day before the latest.
+CATALOG_COVERAGE_SQL = f"""
+WITH {TYPED_SILVER_SQL}, {_FLAT_SQL},
+recent AS (SELECT DISTINCT device_id FROM typed_silver
+           WHERE "timestamp" >= (SELECT MAX("timestamp") FROM typed_silver) - INTERVAL 1 DAY)
+SELECT n.building_id, n.building, COUNT(*) AS rooms,
+  COUNT(*) FILTER (WHERE r.device_id IS NOT NULL) AS reporting_rooms,
+  COUNT(*) FILTER (WHERE r.device_id IS NULL) AS silent_rooms
+FROM numbered n LEFT JOIN recent r ON r.device_id = n.device_id
+GROUP BY ALL
+"""

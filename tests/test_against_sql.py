@@ -40,6 +40,7 @@ JOBS = [
     (catalog, "catalog_mismatches"),
     (catalog, "silent_devices"),
     (catalog, "template_range_breaches"),
+    (catalog, "catalog_coverage"),
     (refresh, "gold_layer"),
 ]
 
