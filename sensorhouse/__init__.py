@@ -6,4 +6,3 @@ health; a device catalog is built from the nested building registry.  Every
 operator is a DataFrame transformation made of Spark's own expressions.
 """
 
-__all__ = ["settings"]
