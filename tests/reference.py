@@ -44,8 +44,6 @@ def _normal(v):
         return tuple(_normal(x) for x in v)
     if isinstance(v, dict):
         return tuple(_normal(x) for x in v.values())
-    if isinstance(v, (pd.Timestamp,)):
-        return v.value
     try:
         if pd.isna(v):
             return None
@@ -59,15 +57,8 @@ def _normal(v):
 
 
 def _rows(pdf: pd.DataFrame) -> list[tuple]:
-    cols = list(pdf.columns)
-    out = []
-    for rec in pdf.astype(object).itertuples(index=False, name=None):
-        out.append(tuple(_normal(x) for x in rec))
-    return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r)), cols
-
-
-def spark_rows(df) -> pd.DataFrame:
-    return df.toPandas()
+    out = [tuple(_normal(x) for x in rec) for rec in pdf.astype(object).itertuples(index=False, name=None)]
+    return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
 
 
 def _close(a, b) -> bool:
@@ -86,8 +77,8 @@ def assert_same(spark_df, sql: str, folder: str) -> None:
 def assert_frame_equal_rows(got: pd.DataFrame, want: pd.DataFrame) -> None:
     """Two frames hold the same multiset of rows, with the same column names in order."""
     assert list(got.columns) == list(want.columns), (list(got.columns), list(want.columns))
-    g, _ = _rows(got)
-    w, _ = _rows(want)
+    g = _rows(got)
+    w = _rows(want)
     assert len(g) == len(w), f"{len(g)} rows from Spark, {len(w)} from SQL"
     bad = [(x, y) for x, y in zip(g, w) if not _close(x, y)]
     assert not bad, f"{len(bad)} differing rows, e.g. {bad[:3]}"
