@@ -22,6 +22,7 @@ from sensorhouse.functions.coercion import (
     variant_string,
     whole_number,
 )
+from sensorhouse.operators.barriers import fence
 from sensorhouse.operators.dedup import keep_first
 from sensorhouse.operators.validation import is_valid
 from sensorhouse.settings import DEFAULT_RULES, EVENT_FIELDS, LANDING_ARRIVAL, READINGS, TEXT_FIELDS
@@ -35,17 +36,6 @@ _JSON_OPTIONS = {"allowSingleQuotes": "false", "mode": "PERMISSIVE"}
 BRONZE_TEXT_COLUMNS: tuple[str, ...] = EVENT_FIELDS
 
 
-def fence(df: DataFrame) -> DataFrame:
-    """Keep later filters from being rewritten into copies of expensive expressions.
-
-    Catalyst pushes a filter below a projection by substituting the
-    projected expressions, so a filter on a parsed column would parse every
-    line again.  Rows are passed through a one-element ``inline``; filters on
-    its output cannot move below it, and the parse runs once per row.
-    """
-    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
-
-
 def spread_small_input(df: DataFrame) -> DataFrame:
     """Spread a batch input over all cores when it arrives in fewer partitions.
 

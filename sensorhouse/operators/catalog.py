@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sensorhouse.operators.barriers import fence
 from sensorhouse.operators.joins import broadcast_if_small
 from sensorhouse.operators.positions import running_total_before
 
@@ -165,6 +166,7 @@ def catalog_mismatches(silver: DataFrame, rooms: DataFrame) -> DataFrame:
 
 def silent_devices(silver: DataFrame, rooms: DataFrame, window_minutes: float = 60.0) -> DataFrame:
     """Catalog devices with no Silver event in the last ``window_minutes`` before the latest."""
+    silver = fence(silver)
     latest = silver.agg(F.max("timestamp")).scalar()
     last_seen = silver.groupBy("device_id").agg(F.max("timestamp").alias("last_seen"))
     cutoff = F.timestamp_micros(F.unix_micros(latest) - F.lit(int(window_minutes * 60_000_000)))
@@ -179,6 +181,7 @@ def silent_devices(silver: DataFrame, rooms: DataFrame, window_minutes: float =
 def catalog_coverage(silver: DataFrame, rooms: DataFrame, window_minutes: float = 24 * 60.0) -> DataFrame:
     """Per registry building: its rooms, and how many of their devices sent a valid event in
     the last ``window_minutes`` before the latest event (reporting) or not (silent)."""
+    silver = fence(silver)
     latest = silver.agg(F.max("timestamp")).scalar()
     cutoff = F.timestamp_micros(F.unix_micros(latest) - F.lit(int(window_minutes * 60_000_000)))
     recent = silver.filter(F.col("timestamp") >= cutoff).select("device_id").distinct().withColumn(

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from sensorhouse.functions.numeric import round2
 from sensorhouse.functions.timefn import minutes_between, utc_hour
+from sensorhouse.operators.barriers import fence
 from sensorhouse.operators.joins import DIMENSION_BROADCAST_ROWS, broadcast_if_small
 from sensorhouse.settings import DEFAULT_HEALTH, READINGS, HealthRules
 
@@ -37,6 +38,7 @@ def energy_forecast(silver: DataFrame, history_days: int = 7, as_of: Column | No
     coming day is the 24 hours after the latest hour in the data, or after
     ``as_of``.
     """
+    silver = fence(silver)
     latest = as_of if as_of is not None else silver.agg(F.max("timestamp")).scalar()
     recent = _recent(silver, latest, history_days)
     hourly = recent.groupBy("room_id", utc_hour("timestamp").alias("hour")).agg(
@@ -188,6 +190,7 @@ def maintenance_risk(
     alert threshold, and at offline risk when it is already silent longer
     than the offline limit or its recent rate fell below half its usual rate.
     """
+    silver = fence(silver)
     latest = as_of if as_of is not None else silver.agg(F.max("timestamp")).scalar()
     recent_start = F.timestamp_micros(F.unix_micros(latest) - F.lit(recent_hours * _HOUR_MICROS))
     day_start = F.timestamp_micros(F.unix_micros(latest) - F.lit(24 * _HOUR_MICROS))
