@@ -32,3 +32,47 @@ def test_offline_intervals_window_is_partitioned_by_device_and_bucket(spark):
 def test_landing_parse_runs_once_per_line(spark):
     plan = landing.silver_run_counts(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("from_json") == 1
+
+
+def _single_partition_inputs(plan: str) -> list[str]:
+    lines = plan.split("\n")
+    return [lines[i + 1].strip() for i, line in enumerate(lines[:-1]) if "Exchange SinglePartition" in line]
+
+
+# What may be gathered into one partition: a global partial aggregate (one row per map partition),
+# a top-k, or the per-partition count table of the distributed numbering.
+_SMALL_INPUTS = ("HashAggregate(keys=[]", "ObjectHashAggregate(keys=[]", "SortAggregate(key=[]",
+                 "TakeOrderedAndProject", "HashAggregate(keys=[_pid", "GlobalLimit", "LocalLimit")
+
+
+def test_no_job_gathers_event_rows_in_one_task(spark):
+    from sensorhouse.plans import catalog, estimates, faults, insights, predictive, typed
+
+    folder = data_dir("sf0.001")
+    jobs = [
+        gold.location_metrics, gold.hourly_metrics, gold.device_metrics, gold.device_health, gold.device_alerts,
+        gold.latest_event_time, typed.validity_flags, typed.rule_violations, typed.duplicate_report,
+        typed.quality_by_device, insights.busiest_devices, insights.building_metrics, insights.late_events,
+        insights.moved_devices, insights.room_renames, insights.offline_intervals, insights.device_uptime,
+        insights.reading_anomalies, insights.room_occupancy_profile, estimates.approx_unique_devices,
+        estimates.approx_temperature_quantiles, estimates.approx_heavy_devices, faults.fault_detection_check,
+        catalog.catalog_mismatches, catalog.silent_devices, catalog.template_range_breaches,
+        catalog.catalog_coverage, landing.silver_run_counts, landing.quarantine_reasons,
+        predictive.energy_forecast, predictive.anomaly_model, predictive.predictive_maintenance,
+    ]
+    for job in jobs:
+        plan = job(spark, folder)._jdf.queryExecution().executedPlan().toString()
+        for child in _single_partition_inputs(plan):
+            assert child.lstrip("+-: *()0123456789").startswith(_SMALL_INPUTS), (job.__name__, child)
+
+
+def test_repartitioning_changes_no_result(spark):
+    from sensorhouse.operators import metrics
+    from sensorhouse.operators.silver import typed_silver
+    from sensorhouse.sources.tables import sensor_events
+
+    events = sensor_events(spark, data_dir("odd"))
+    for build in (metrics.hourly_metrics, metrics.location_metrics, metrics.device_health):
+        a = build(typed_silver(events))
+        b = build(typed_silver(events.repartition(13)))
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
