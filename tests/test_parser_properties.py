@@ -82,3 +82,16 @@ def test_parse_and_coercion_agree_with_python_rules(spark, lines):
         _nulls(want_typed[list(got_typed.columns)]) if len(want_typed) else pd.DataFrame(columns=got_typed.columns)
     )
     assert_frame_equal_rows(got_typed, want_typed)
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(lines=st.lists(damaged_line(), min_size=1, max_size=30), ids=st.lists(st.sampled_from(["e1", "e2", "e3"]), min_size=30, max_size=30))
+def test_run_counts_agree_with_python_rules(spark, lines, ids):
+    # Spread the generated lines over a few event ids so that copies and first arrivals occur.
+    lines = [line.replace('"event_id": "e1"', f'"event_id": "{i}"') for line, i in zip(lines, ids)]
+    pdf = pd.DataFrame({"source_file": "f.jsonl", "line_no": range(1, len(lines) + 1),
+                        "arrived_at": dt.datetime(2026, 3, 4), "line": lines})
+    df = spark.createDataFrame(pdf, "source_file string, line_no bigint, arrived_at timestamp, line string")
+    got = landing.silver_run_counts_of(df).first().asDict()
+    want = ref.silver_run_counts(pdf).iloc[0].to_dict()
+    assert got == {k: int(v) for k, v in want.items()}
