@@ -13,15 +13,15 @@ contiguous id range, found without sorting or shuffling any token.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterable, Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorhouse.llm.texts import text_blocks
-from sensorhouse.llm.token_counts import load_tokenizer, read_tokenizer, special_strings
+from sensorhouse.llm.token_counts import load_tokenizer, read_tokenizer, special_strings, worker_cache
 
 _BUCKET_SHIFT = 58  # below it: Spark's partition number and the row number in the partition
 
@@ -48,7 +48,7 @@ def pack_documents(
     text: str = "text",
     sequence_length: int = 1024,
     end_id: int = 0,
-    cache_size: int = 250_000,
+    cache_size: int = 800_000,
 ) -> DataFrame:
     """Cut every document into sequences whose lengths are powers of two.
 
@@ -68,17 +68,17 @@ def pack_documents(
     def pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = load_tokenizer(shared.value)
         special = special_strings(tokenizer)
-        cache: dict[str, bytes] = {}
+        cache: dict[str, bytes] = worker_cache(shared.value, "ids")
 
         def encoded(units: list[str]) -> Iterator[bytes]:
             for encoding in tokenizer.encode_batch_fast(units, add_special_tokens=False):
-                yield np.array(encoding.ids, "<u4").tobytes()
+                yield array("I", encoding.ids).tobytes()
 
         for block in text_blocks(batches, "text"):
             texts = [value or "" for value in block.column("text").to_pylist()]
             parts = [None if special.search(value) else _UNITS.findall(value) for value in texts]
             if len(cache) > cache_size:
-                cache = {}
+                cache.clear()
             unknown = list(set().union(*(part for part in parts if part)).difference(cache))
             cache.update(zip(unknown, encoded(unknown), strict=True))
             rows: list[tuple[int, int, int, bytes, int]] = []

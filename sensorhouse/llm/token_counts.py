@@ -21,6 +21,7 @@ import os
 import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from pathlib import Path
 
 import pyarrow as pa
@@ -40,6 +41,7 @@ def read_tokenizer(path: str) -> str:
     return Path(path).read_text(encoding="utf-8")
 
 
+@lru_cache(maxsize=1)
 def load_tokenizer(definition: str) -> Tokenizer:
     """Build the tokenizer inside a task; Spark's tasks are the parallelism, so it uses one thread."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -49,6 +51,12 @@ def load_tokenizer(definition: str) -> Tokenizer:
     return tokenizer
 
 
+@lru_cache(maxsize=1)
+def worker_cache(definition: str, purpose: str) -> dict:
+    """What this worker has encoded so far; it outlives a task, as Spark reuses its workers."""
+    return {}
+
+
 def special_strings(tokenizer: Tokenizer) -> re.Pattern[str]:
     """A pattern of the strings that the tokenizer turns into special tokens."""
     found = [re.escape(token.content) for token in tokenizer.get_added_tokens_decoder().values()]
@@ -85,7 +93,7 @@ def count_tokens(
     doc_id: str = "doc_id",
     text: str = "text",
     table_size: int = 50_000,
-    cache_size: int = 300_000,
+    cache_size: int = 800_000,
 ) -> DataFrame:
     """Count the tokens of every text; returns (``doc_id``, n_bytes, n_tokens).
 
@@ -105,7 +113,8 @@ def count_tokens(
         own_definition, table = shared.value
         own = load_tokenizer(own_definition)
         special = special_strings(own)
-        cache = dict(table)
+        cache = worker_cache(own_definition, "lengths")
+        cache.update(table)
 
         def encoded_lengths(texts: list[str]) -> list[int]:
             return [len(encoding) for encoding in own.encode_batch_fast(texts, add_special_tokens=False)]
@@ -115,7 +124,8 @@ def count_tokens(
             parts = [None if special.search(value) or _ODD_SEPARATORS.search(value) else value.split() for value in texts]
             unknown = list(set().union(*(part for part in parts if part)).difference(cache))
             if len(cache) + len(unknown) > cache_size:
-                cache = dict(table)
+                cache.clear()
+                cache.update(table)
                 unknown = list(set().union(*(part for part in parts if part)).difference(cache))
             cache.update(zip(unknown, encoded_lengths(unknown), strict=True))
             tokens = [
