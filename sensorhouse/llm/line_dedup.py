@@ -91,20 +91,23 @@ def dedup_lines(documents: DataFrame, *, doc_id: str = "doc_id", text: str = "te
         .groupBy("id")
         .agg(F.collect_set("chunk").alias("removed"))
     )
-    rows = with_chunks(plain, text)
+    rows = plain.select(F.struct("*").alias("row"))
     joined = rows.join(removed, F.col(f"row.{doc_id}") == removed["id"], "left")
+    # Only texts that lose something are cut into chunks again.
+    cut = with_chunks(joined.withColumn("cut", F.when(F.col("removed").isNotNull(), F.col(f"row.{text}"))), "cut")
 
     def is_removed(chunk: Column) -> Column:
-        return (chunk["lines"] > 1) & F.array_contains("removed", F.xxhash64(chunk["text"]))
+        return (chunk["lines"] > 1) & F.array_contains("row.removed", F.xxhash64(chunk["text"]))
 
-    split = joined.select(
-        "row",
-        F.when(F.col("removed").isNotNull(), F.filter("chunks", is_removed)).otherwise(F.slice("chunks", 1, 0)).alias("gone"),
-        F.when(F.col("removed").isNotNull(), F.array_join(F.filter("chunks", lambda chunk: ~is_removed(chunk))["text"], ""))
-        .otherwise(F.col(f"row.{text}")).alias("left"),
+    split = cut.select(
+        F.col("row.row").alias("own"),
+        F.col("row.removed").isNotNull().alias("shortened"),
+        F.filter("chunks", lambda chunk: F.coalesce(is_removed(chunk), F.lit(False))).alias("gone"),
+        F.filter("chunks", lambda chunk: ~F.coalesce(is_removed(chunk), F.lit(False))).alias("left"),
     )
+    shortened = F.when(F.col("shortened"), F.array_join(F.col("left")["text"], "")).otherwise(F.col("own")[text])
     return split.select(
-        *[F.col("left").alias(name) if name == text else F.col("row")[name].alias(name) for name in plain.columns],
+        *[shortened.alias(name) if name == text else F.col("own")[name].alias(name) for name in plain.columns],
         F.size("gone").cast("long").alias("removed_chunks"),
         n_words(F.array_join(F.col("gone")["text"], " ")).alias("removed_words"),
     )
