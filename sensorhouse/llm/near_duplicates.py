@@ -34,6 +34,7 @@ from sensorhouse.llm.texts import stored, text_blocks
 _PLACES = 256
 _ROWS = 6
 _BANDS = 32
+_TASK_LINKS = 1_000_000  # what union-find holds in one task, about 100 MB
 
 _BYTE_VALUES = np.random.default_rng(71).integers(0, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
 _SPACES = np.isin(np.arange(256), [32, *range(9, 14)])
@@ -229,10 +230,13 @@ def connected(links: DataFrame) -> DataFrame:
     Each round merges links inside tasks, then lets every node point to the
     smallest id it has met and links its other ids to that one.  Links are only
     replaced by links inside the same group, and the rounds end when every node
-    points to one id that points nowhere itself.
+    points to one id that points nowhere itself.  Once the links that are left
+    fit into one task, it finishes the work.
     """
     links = stored(_merged(links), "links")
     while True:
+        if links.count() <= _TASK_LINKS:
+            return stored(_merged(links.coalesce(1)), "links")
         lowest = links.groupBy("a").agg(F.min("b").alias("low"), F.count_distinct("b").alias("ids"))
         met = links.join(lowest, "a")
         pointing = lowest.select("a", F.col("low").alias("b"))
@@ -318,10 +322,9 @@ def _apart(placed: DataFrame, signatures: DataFrame, least: float, block: int) -
     open_bands = placed.groupBy(*keys).agg(
         F.ceil(F.count(F.lit(1)) / F.lit(block)).cast("int").alias("blocks"),
         F.ceil(F.count_if("apart") / F.lit(block)).cast("int").alias("apart_blocks"),
-    ).where("apart_blocks > 0")
-    # Two members, the hub and one apart from it, have been compared already.
-    crowded = placed.groupBy(*keys).count().where("count > 2").select(*keys)
-    rows = placed.join(open_bands, keys).join(crowded, keys, "left_semi").join(signatures, "id")
+        F.count(F.lit(1)).alias("members"),
+    ).where("apart_blocks > 0 and members > 2")  # two members have been compared already
+    rows = placed.join(open_bands, keys).join(signatures, "id")
     part = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
     apart_part = F.pmod(F.xxhash64("id"), F.col("apart_blocks")).cast("int")
     all_rows = rows.withColumn("part", part).withColumn("apart_part", F.explode(F.sequence(F.lit(0), F.col("apart_blocks") - 1)))
