@@ -25,6 +25,8 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sensorhouse.llm.texts import stored
+
 MANIFEST = "manifest.parquet"
 _FILES = "shard bigint, part int, name string, temporary string, records bigint, bytes bigint, sha256 string"
 _RECORDS = "page_id bigint, url string, payload_bytes bigint, payload_digest string, record_type string, refers_to bigint, payload binary"
@@ -72,12 +74,15 @@ def with_originals(pages: DataFrame, least_bytes: int = 100) -> DataFrame:
     rows = pages.select(
         F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"), F.coalesce("html", F.lit("")).alias("payload")
     ).withColumn("digest", F.sha2("payload", 256))
-    shared = (
+    # Stored first, so that the planner knows the size of this table: when few payloads repeat, the
+    # pages need not be shuffled to find them.
+    shared = stored(
         rows.where(F.octet_length("payload") >= least_bytes)
         .groupBy("digest")
         .agg(F.min("page_id").alias("first"), F.count(F.lit(1)).alias("pages"))
         .where("pages > 1")
-        .select("digest", "first")
+        .select("digest", "first"),
+        "warc-payloads",
     )
     linked = rows.join(shared, "digest", "left")
     return linked.select(
