@@ -300,9 +300,8 @@ def near_duplicate_groups(
     placed = stored(grouped.select(
         "band", "hash", "id", F.coalesce("low", "id").alias("group"), (F.coalesce("low", "id") != F.coalesce("hub_low", "hub")).alias("apart")
     ), "bands")
-    others = _apart(placed, signatures, least, block)
-    more = stored(others.distinct(), "pairs")
-    found = stored(_confirmed(more, rows, shingle_words, percent), "links")
+    wanted = stored(_apart(placed, signatures, least, block), "pairs")
+    found = stored(_linked_groups(wanted, placed, rows, shingle_words, percent), "links")
     final = connected(links.unionByName(found))
 
     lowest = alike.join(final.select(F.col("a").alias("first"), F.col("b").alias("low")), "first", "left")
@@ -313,10 +312,12 @@ def near_duplicate_groups(
 
 
 def _apart(placed: DataFrame, signatures: DataFrame, least: float, block: int) -> DataFrame:
-    """Likely pairs between members of one band that are in different groups.
+    """Likely links between members of one band in different groups: (own, group, partners).
 
     Only members outside their hub's group are compared with the rest of the
-    band.  Both sides are cut into blocks, so no task holds a whole band.
+    band.  Both sides are cut into blocks, so no task holds a whole band.  A
+    member lists its likely partners of another group in one row, so the rows
+    do not grow with the pairs.
     """
     keys = ["band", "hash"]
     open_bands = placed.groupBy(*keys).agg(
@@ -334,18 +335,57 @@ def _apart(placed: DataFrame, signatures: DataFrame, least: float, block: int) -
     pair_keys = [*keys, "part", "apart_part"]
     columns = [*pair_keys, "id", "group", "places"]
 
+    schema = pa.schema([("own", pa.int64()), ("group", pa.int64()), ("partners", pa.list_(pa.int64()))])
+
     def compare(one: pa.Table, other: pa.Table) -> pa.Table:
-        a, b = [], []
+        found = []
         if one.num_rows and other.num_rows:
+            other = other.sort_by("group")
             ids, groups, places = other.column("id").to_numpy(), other.column("group").to_numpy(), _places(other.column("places"))
             for own, group, row in zip(one.column("id").to_pylist(), one.column("group").to_pylist(), _places(one.column("places")), strict=True):
-                rest = np.flatnonzero(groups != group)
-                near = ids[rest[(places[rest] == row).mean(axis=1) >= least]]
-                a.append(np.minimum(near, own))
-                b.append(np.maximum(near, own))
-        empty = np.empty(0, np.int64)
-        return pa.table({"a": np.concatenate([empty, *a]), "b": np.concatenate([empty, *b])})
+                near = np.flatnonzero(((places == row).mean(axis=1) >= least) & (groups != group))
+                for part in np.split(near, np.flatnonzero(np.diff(groups[near])) + 1) if len(near) else ():
+                    found.append({"own": own, "group": int(groups[part[0]]), "partners": ids[part]})
+        return pa.Table.from_pylist(found, schema=schema)
 
     # Renaming the columns gives each side its own, as both come from the same rows.
     left, right = (side.select(*columns).toDF(*columns).groupBy(*pair_keys) for side in (apart_rows, all_rows))
-    return left.cogroup(right).applyInArrow(compare, "a bigint, b bigint")
+    return left.cogroup(right).applyInArrow(compare, "own bigint, group bigint, partners array<bigint>")
+
+
+def _linked_groups(wanted: DataFrame, placed: DataFrame, texts: DataFrame, width: int, percent: int, block: int = 1_000) -> DataFrame:
+    """Confirm (own, group, partners) on full shingle sets: one link (a, b) for each group that ``own`` belongs to.
+
+    The members of a wanted group are dealt to blocks, and each text goes once
+    to every block that needs it.  One link joins two whole groups, so a block
+    stops looking once it has found one.
+    """
+    groups = wanted.select("group").distinct()
+    members = placed.select("id", "group").distinct().join(groups, "group")
+    parts = members.groupBy("group").agg(F.ceil(F.count(F.lit(1)) / F.lit(block)).cast("int").alias("parts"))
+    bins = max(1, parts.count() // 200)
+    bin_of = F.pmod(F.xxhash64("group"), F.lit(bins)).cast("int").alias("bin")
+    none = F.lit(None).cast("array<bigint>").alias("partners")
+    held = members.join(parts, "group").select("id", bin_of, F.pmod(F.xxhash64("id"), F.col("parts")).cast("int").alias("part"), none)
+    asking = wanted.join(parts, "group").select(
+        F.col("own").alias("id"), bin_of, F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), "partners"
+    )
+
+    def confirm(rows: pa.Table) -> pa.Table:
+        sets: dict[int, np.ndarray] = {}
+        shingler = Shingler(width)
+        for batch in rows.to_batches():
+            for part in text_blocks([batch], "text"):
+                sets.update(zip(part.column("id").to_pylist(), shingler.sets(part.column("text")), strict=True))
+        here = set(rows.filter(pa.compute.is_null(rows.column("partners"))).column("id").to_pylist())
+        links = []
+        for own, partners in zip(rows.column("id").to_pylist(), rows.column("partners").to_pylist(), strict=True):
+            for partner in here.intersection(partners or ()):
+                one, other = sets[own], sets[partner]
+                both = len(np.intersect1d(one, other, assume_unique=True))
+                if 100 * both >= percent * (len(one) + len(other) - both):
+                    links.append((min(own, partner), max(own, partner)))
+                    break
+        return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+
+    return held.unionByName(asking).join(texts, "id").groupBy("bin", "part").applyInArrow(confirm, "a bigint, b bigint")
