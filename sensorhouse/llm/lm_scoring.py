@@ -143,7 +143,7 @@ def score_texts(
     doc_id: str = "doc_id",
     text: str = "text",
     n_symbols: int = 512,
-    table_size: int = 200_000,
+    table_size: int = 100_000,
 ) -> DataFrame:
     """Learn from the rows where ``training`` holds, and score all rows.
 
