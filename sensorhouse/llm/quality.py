@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorhouse.llm.texts import BREAKS, whole, words
+from sensorhouse.operators.barriers import fence
 
 # Each rule fails a document when its condition holds over the measurements.
 # A rule's place in this list is its bit: add new rules at the end.
@@ -116,7 +117,8 @@ def quality_ledger(documents: DataFrame, text: str = "text") -> DataFrame:
     failures = bits[0]
     for bit in bits[1:]:
         failures = failures.bitwiseOR(bit)
-    return measured(plain, text).withColumn("failures", failures)
+    # Without the fences, a filter on the failures would be pushed down as one huge expression.
+    return fence(fence(measured(plain, text)).withColumn("failures", failures))
 
 
 def _over_measures(condition: str) -> str:
