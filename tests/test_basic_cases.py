@@ -16,113 +16,94 @@ def _valid(spark, **changes):
     return with_validity(typed_frame(spark, [event(**changes)])).first().is_valid
 
 
-def test_base_event_is_valid(spark):
-    assert _valid(spark)
-
-
-@pytest.mark.parametrize("changes", [{"temperature": 999.0}, {"device_id": None}, {"energy_usage": -5.0}])
-def test_faulty_event_is_invalid(spark, changes):
-    assert not _valid(spark, **changes)
+@pytest.mark.parametrize(
+    "changes,valid",
+    [({}, True), ({"temperature": 49.99}, False), ({"temperature": 120.0}, True), ({"room": None}, False),
+     ({"room": ""}, True), ({"occupancy": -0.5}, False), ({"energy_usage": float("inf")}, False)],
+)
+def test_validity_of_single_changes(spark, changes, valid):
+    assert _valid(spark, **changes) is valid
 
 
-def test_identical_events_become_one(spark):
-    rows = typed_frame(spark, [event(), event()])
-    assert with_validity(rows).filter("is_valid").count() == 2
-    assert typed_silver(rows).count() == 1
+def test_three_copies_become_one(spark):
+    assert typed_silver(typed_frame(spark, [event()] * 3)).count() == 1
 
 
-GOLD_ROWS = [
-    event(event_id="event_001", timestamp=ts(2026, 8, 18, 12, 0), temperature=70.0, humidity=40.0,
-          energy_usage=2.0, air_quality=30.0, occupancy=1.0),
-    event(event_id="event_002", timestamp=ts(2026, 8, 18, 12, 30), temperature=74.0, humidity=50.0,
-          energy_usage=4.0, air_quality=40.0, occupancy=3.0),
+# Three readings of one room over two hours, from two devices.
+MORNING = [
+    event(event_id="r1", timestamp=ts(2026, 3, 4, 9, 5), temperature=61.25, humidity=30.5, energy_usage=0.4, air_quality=12.0, occupancy=0.0),
+    event(event_id="r2", timestamp=ts(2026, 3, 4, 9, 50), temperature=63.5, humidity=33.0, energy_usage=1.1, air_quality=19.0, occupancy=7.0),
+    event(event_id="r3", timestamp=ts(2026, 3, 4, 10, 2, 30), temperature=70.0, humidity=41.5, energy_usage=0.25, air_quality=20.0, occupancy=2.0,
+          device_id="sensor_0418"),
 ]
 
 
-def test_location_metrics_values(spark):
-    r = metrics.location_metrics(typed_frame(spark, GOLD_ROWS)).first()
-    assert (r.total_events, r.unique_devices) == (2, 1)
-    assert (r.average_temperature, r.maximum_temperature, r.average_humidity) == (72.0, 74.0, 45.0)
-    assert (r.total_energy_usage, r.average_energy_usage, r.average_air_quality) == (6.0, 3.0, 35.0)
-    assert (r.average_occupancy, r.maximum_occupancy) == (2.0, 3.0)
+def test_location_row(spark):
+    r = metrics.location_metrics(typed_frame(spark, MORNING)).first()
+    assert (r.total_events, r.unique_devices) == (3, 2)
+    assert (r.average_temperature, r.maximum_temperature, r.average_humidity) == (64.92, 70.0, 35.0)
+    assert (r.total_energy_usage, r.average_energy_usage, r.average_air_quality) == (1.75, 0.58, 17.0)
+    assert (r.average_occupancy, r.maximum_occupancy) == (3.0, 7.0)
 
 
-def test_hourly_metrics_values(spark):
-    rows = metrics.hourly_metrics(typed_frame(spark, GOLD_ROWS)).collect()
-    assert len(rows) == 1
-    r = rows[0]
-    assert r.event_hour == dt.datetime(2026, 8, 18, 12, 0)
-    assert (r.event_count, r.average_temperature, r.average_humidity) == (2, 72.0, 45.0)
-    assert (r.total_energy_usage, r.average_air_quality, r.average_occupancy) == (6.0, 35.0, 2.0)
+def test_hourly_rows(spark):
+    nine, ten = metrics.hourly_metrics(typed_frame(spark, MORNING)).orderBy("event_hour").collect()
+    assert (nine.event_hour, ten.event_hour) == (dt.datetime(2026, 3, 4, 9), dt.datetime(2026, 3, 4, 10))
+    assert (nine.event_count, nine.average_temperature, nine.total_energy_usage, nine.average_occupancy) == (2, 62.38, 1.5, 3.5)
+    assert (ten.event_count, ten.average_humidity, ten.average_air_quality) == (1, 41.5, 20.0)
 
 
-def test_device_health_values(spark):
-    r = metrics.device_health(typed_frame(spark, GOLD_ROWS)).first()
-    assert (r.total_events, r.last_event_timestamp) == (2, dt.datetime(2026, 8, 18, 12, 30))
-    assert (r.average_temperature, r.maximum_temperature, r.average_energy_usage) == (72.0, 74.0, 3.0)
-    assert (r.minutes_since_last_event, r.device_status, r.temperature_alert) == (0.0, "online", False)
+def test_silence_is_measured_to_the_latest_event(spark):
+    health = {r.device_id: r for r in metrics.device_health(typed_frame(spark, MORNING)).collect()}
+    quiet, recent = health["sensor_0417"], health["sensor_0418"]
+    assert (quiet.minutes_since_last_event, quiet.device_status) == (12.5, "offline")
+    assert (recent.minutes_since_last_event, recent.device_status) == (0.0, "online")
+    assert quiet.last_event_timestamp == dt.datetime(2026, 3, 4, 9, 50)
 
 
-def test_six_minutes_of_silence_is_offline(spark):
-    other = event(event_id="event_003", device_id="sensor_0002", room_id="miami_1_office", room="Office",
-                  room_type="office", timestamp=ts(2026, 8, 18, 12, 24))
-    health = {r.device_id: r for r in metrics.device_health(typed_frame(spark, GOLD_ROWS + [other])).collect()}
-    assert health["sensor_0002"].minutes_since_last_event == 6.0
-    assert health["sensor_0002"].device_status == "offline"
-    assert health["sensor_0001"].device_status == "online"
+@pytest.mark.parametrize("hottest,alert", [(77.99, False), (78.0, False), (78.001, True)])
+def test_alert_uses_the_unrounded_maximum(spark, hottest, alert):
+    rows = [dict(MORNING[0]), dict(MORNING[1], temperature=hottest)]
+    assert metrics.device_health(typed_frame(spark, rows)).first().temperature_alert is alert
 
 
-@pytest.mark.parametrize("first,alert", [(78.0, False), (79.0, True)])
-def test_alert_threshold(spark, first, alert):
-    rows = [dict(GOLD_ROWS[0], temperature=first), dict(GOLD_ROWS[1], temperature=78.0)]
-    assert metrics.device_health(typed_frame(spark, rows)).first().temperature_alert is alert
+@pytest.mark.parametrize("reverse", [False, True])
+def test_very_large_readings_are_summed_exactly(spark, reverse):
+    values = [1e16] + [1.0] * 10
+    rows = [event(event_id=f"e{i}", energy_usage=v) for i, v in enumerate(values)]
+    r = metrics.location_metrics(typed_frame(spark, rows[::-1] if reverse else rows).coalesce(1)).first()
+    assert r.total_energy_usage == pytest.approx(10000000000000010.0, abs=2)
 
 
-def test_catalog_from_five_rooms(spark):
-    rooms = [
-        ("miami_1_conference", "Conference Room", "conference_room"),
-        ("miami_1_server", "Server Room", "server_room"),
-        ("miami_1_lobby", "Lobby", "lobby"),
-    ]
-    rooms2 = [("miami_2_office_201", "Office 201", "office"), ("miami_2_office_202", "Office 202", "office")]
-    b = spark.createDataFrame(
-        [("building_miami_hq", 1, "Miami HQ", "Miami", "FL", "America/New_York", [(1, rooms), (2, rooms2)])],
+def test_catalog_numbers_rooms_in_document_order(spark):
+    def building(key, position, floors):
+        return (key, position, key.title(), None, None, None, floors)
+
+    registry = spark.createDataFrame(
+        [building("quay", 2, [(0, [("q1", "Store", "storage")])]),
+         building("harbour", 1, [(-1, [("h1", "Plant", "plant")]), (2, []), (4, [("h2", "Desk", "office"), ("h3", "Nook", "office")])])],
         "building_id string, list_position bigint, name string, city string, state string, timezone string, "
         "floors array<struct<floor_number:bigint, rooms:array<struct<room_id:string, name:string, room_type:string>>>>",
     )
     templates = spark.createDataFrame(
-        [(t, [60.0, 80.0], [30.0, 60.0], [1.0, 5.0], [10, 70], [0, 20])
-         for t in ("conference_room", "server_room", "lobby", "office")],
+        [(t, [55.0, 75.0], [20.0, 70.0], [0.0, 9.0], [0, 90], [0, 8]) for t in ("storage", "plant", "office")],
         "room_type string, temperature_range array<double>, humidity_range array<double>, "
         "energy_range array<double>, air_quality_range array<bigint>, occupancy_range array<bigint>",
     )
-    out = catalog.device_catalog(b, templates).orderBy("device_id").collect()
-    assert [r.device_id for r in out] == [f"sensor_000{i}" for i in range(1, 6)]
-    assert len(out[0]) == 12
-    assert [r.floor for r in out] == [1, 1, 1, 2, 2]
-    assert out[1].room == "Server Room" and out[1].building == "Miami HQ"
+    rows = catalog.device_catalog(registry, templates).orderBy("device_id").collect()
+    assert [(r.device_id, r.room_id, r.floor) for r in rows] == [
+        ("sensor_0001", "h1", -1), ("sensor_0002", "h2", 4), ("sensor_0003", "h3", 4), ("sensor_0004", "q1", 0)
+    ]
 
 
 @pytest.mark.parametrize(
-    "draw,fault",
-    [(0.0, "temperature"), (0.03, "humidity"), (0.05, "device_id"), (0.07, "energy"), (0.999999, None)],
+    "draw,column,value",
+    [(0.019, "temperature", 999.0), (0.02, "humidity", None), (0.0599, "device_id", None), (0.079, "energy_usage", -5.0), (0.08, None, None)],
 )
-def test_fault_bands(spark, draw, fault):
-    rows = typed_frame(spark, [event()])
-    r = faults.inject_faults(rows, draw=F.lit(draw)).first()
-    assert r.fault == fault
-    expected = {
-        "temperature": ("temperature", 999.0),
-        "humidity": ("humidity", None),
-        "device_id": ("device_id", None),
-        "energy": ("energy_usage", -5.0),
-    }
-    if fault:
-        col, value = expected[fault]
-        assert r[col] == value
-    else:
-        assert (r.temperature, r.humidity, r.device_id, r.energy_usage) == (72.0, 40.0, "sensor_0001", 5.0)
-    assert rows.first().temperature == 72.0
+def test_fault_bands(spark, draw, column, value):
+    row = faults.inject_faults(typed_frame(spark, [event()]), draw=F.lit(draw)).first()
+    expected = event() | ({column: value} if column else {})
+    assert all(row[c] == expected[c] for c in ("temperature", "humidity", "device_id", "energy_usage"))
 
 
 def test_event_hour_floors_to_utc_hour(spark):

@@ -196,3 +196,20 @@ def test_device_numbers_pad_to_at_least_four_digits(spark):
                                ("b", 2, "B", None, None, None, [(1, []), (2, rooms[9_999:])])], ddl)
     ids = {r.room_id: r.device_id for r in catalog.catalog_rooms(b).select("room_id", "device_id").collect()}
     assert ids["r0"] == "sensor_0001" and ids["r9999"] == "sensor_10000"
+
+
+def test_timestamp_with_a_final_line_break_is_rejected(spark):
+    from sensorhouse.functions.coercion import timestamp_from_text
+
+    rows = spark.createDataFrame([("2026-03-04T10:00:00",), ("2026-03-04T10:00:00\n",)], "t string")
+    assert [r[0] is None for r in rows.select(timestamp_from_text(F.col("t"))).collect()] == [False, True]
+
+
+def test_only_the_three_allowed_non_finite_tokens_are_json(spark):
+    from sensorhouse.operators.bronze import parse_lines
+
+    tokens = ["NaN", "Infinity", "-Infinity", "+Infinity", "-INF", "INF", '"INF +Infinity"']
+    lines = [("f", i, '{"device_id": "a\\"INF", "humidity": %s}' % token) for i, token in enumerate(tokens)]
+    parsed = parse_lines(spark.createDataFrame(lines, "source_file string, line_no long, line string"))
+    errors = {r._source_line: r._parse_error for r in parsed.collect()}
+    assert [errors[i] for i in range(7)] == [False, False, False, True, True, True, False]
