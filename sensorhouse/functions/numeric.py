@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 _SIX_DECIMALS = DecimalType(18, 6)
+_WIDE = DecimalType(28, 6)
+_WIDE_BOUND = 1e21
 _INF = float("inf")
 
 
@@ -29,17 +31,29 @@ def is_finite(c: Column | str) -> Column:
     return F.abs(_col(c)) < F.lit(_INF)
 
 
+def ordinary_part(c: Column | str) -> Column:
+    """The value to six decimals if it is below 1e12 in size, else null."""
+    return _col(c).try_cast(_SIX_DECIMALS)
+
+
+def large_part(c: Column | str) -> Column:
+    """The value to six decimals if ``ordinary_part`` cannot hold it, else null.
+
+    Values beyond 1e21 in size count as 1e21, the most that sums can hold exactly.
+    """
+    c = _col(c)
+    bounded = F.greatest(F.least(c, F.lit(_WIDE_BOUND)), F.lit(-_WIDE_BOUND))
+    return F.when(ordinary_part(c).isNull(), bounded.try_cast(_WIDE))
+
+
 def exact_sum(c: Column | str) -> Column:
     """Aggregate: sum of the values taken to six decimals, as a double.
 
-    A group holding a value too large for the exact form (1e12 or more)
-    falls back to the plain double sum.  Null when the group has no value.
+    Ordinary and very large values are summed apart, both exactly, so the row
+    order never matters.  Null when the group has no value.
     """
-    c = _col(c)
-    dec = c.try_cast(_SIX_DECIMALS)
-    return F.when(
-        F.count(c) == F.count(dec), F.coalesce(F.try_sum(dec).cast("double"), F.sum(c))
-    ).otherwise(F.sum(c))
+    ordinary, large = F.sum(ordinary_part(c)), F.sum(large_part(c))
+    return F.coalesce(ordinary + large, ordinary, large).cast("double")
 
 
 def exact_mean(c: Column | str) -> Column:

@@ -50,6 +50,13 @@ def spread_small_input(df: DataFrame) -> DataFrame:
     return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
 
 
+def _has_foreign_number(text: Column) -> Column:
+    """True for the tokens INF and +Infinity outside strings, which Spark's parser reads as numbers."""
+    outside = F.regexp_replace(text, r'"(?:\\.|[^"\\])*+"', '""')
+    suspect = text.contains("INF") | text.contains("+Infinity")
+    return F.when(suspect, outside.rlike(r"INF|[+]Infinity")).otherwise(F.lit(False))
+
+
 def is_blank(line: Column) -> Column:
     return line.rlike(f"^{WHITE_SPACE}*$")
 
@@ -80,7 +87,7 @@ def parse_lines(lines: DataFrame, file_col: str = "source_file", line_col: str =
             as_array.alias("_arr"),
         )
     )
-    ok = F.coalesce((F.size("_arr") == 2) & F.col("_arr")[0].isNotNull(), F.lit(False))
+    ok = F.coalesce((F.size("_arr") == 2) & F.col("_arr")[0].isNotNull(), F.lit(False)) & ~_has_foreign_number(F.col("_text"))
     return parsed.select(
         "_source_file",
         "_source_line",

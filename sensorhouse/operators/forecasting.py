@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from sensorhouse.functions.numeric import round2
 from sensorhouse.functions.timefn import minutes_between, utc_hour
 from sensorhouse.operators.barriers import fence
-from sensorhouse.operators.joins import DIMENSION_BROADCAST_ROWS, broadcast_if_small
+from sensorhouse.operators.joins import broadcast_if_small
 from sensorhouse.settings import DEFAULT_HEALTH, READINGS, HealthRules
 
 _HOUR_MICROS = 3_600_000_000
@@ -25,11 +25,10 @@ def _recent(silver: DataFrame, as_of: Column, days: int) -> DataFrame:
     return silver.filter((F.col("timestamp") >= start) & (F.col("timestamp") <= as_of))
 
 
-def energy_forecast(silver: DataFrame, history_days: int = 7, as_of: Column | None = None) -> DataFrame:
+def energy_forecast(silver: DataFrame, as_of: Column | None = None) -> DataFrame:
     """Each room's energy use for each hour of the coming day.
 
-    A room's hourly energy totals over the last ``history_days`` days give
-    its overall hourly mean and a mean per UTC hour of day.  The hour-of-day
+    A room's hourly energy totals over its whole history give its overall hourly mean and a mean per UTC hour of day.  The hour-of-day
     deviation is trusted only as far as it exceeds noise: it is scaled by
     ``max(0, 1 - (noise / n) / spread)``, where noise is the variance of
     totals within an hour slot, n the totals per slot and spread the
@@ -40,7 +39,8 @@ def energy_forecast(silver: DataFrame, history_days: int = 7, as_of: Column | No
     """
     silver = fence(silver)
     latest = as_of if as_of is not None else silver.agg(F.max("timestamp")).scalar()
-    recent = _recent(silver, latest, history_days)
+    # Device clocks reset to the first day of 1970; those readings have no known hour.
+    recent = silver.filter((F.col("timestamp") >= F.lit("1970-01-02").cast("timestamp")) & (F.col("timestamp") <= latest))
     hourly = recent.groupBy("room_id", utc_hour("timestamp").alias("hour")).agg(
         F.sum("energy_usage").alias("energy")
     )
@@ -116,20 +116,12 @@ def score_anomalies(
     ``anomaly_score`` is the largest |value - mean| / deviation over the five
     readings, ``top_metric`` the reading that gave it.  A reading is
     anomalous above ``threshold``, or when outside its room type's template
-    range (if templates are given).  The model has one row per room type and
-    reading.  Room types are few, so a shuffle join on them would put whole
-    room types in single tasks; the model is broadcast instead.  It is
-    derived from Silver and cannot be counted cheaply, so when templates are
-    given it is restricted to their room types and the (stored, cheaply
-    checked) templates table bounds its size.  Room types without a template
-    then have no model and score 0.  Without templates, adaptive execution
-    decides from the model's measured size.
+    range (if templates are given).  The model has one row per room type, and
+    adaptive execution broadcasts it when its measured size is small.
     """
     wide = model.groupBy("room_type").pivot("metric", list(READINGS)).agg(
         F.first("mean").alias("mean"), F.first("deviation").alias("sd")
     )
-    if templates is not None and templates.limit(DIMENSION_BROADCAST_ROWS + 1).count() <= DIMENSION_BROADCAST_ROWS:
-        wide = F.broadcast(wide.join(templates.select("room_type"), "room_type", "left_semi"))
     scored = silver.select("event_id", "device_id", "room_type", "timestamp", *READINGS).join(
         wide, "room_type", "left"
     )
