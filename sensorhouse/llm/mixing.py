@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from sensorhouse.llm.texts import n_words, stored
 from sensorhouse.operators.positions import global_positions
 
+_OFFSETS = 16
 
 def cyclic_weights(sources: DataFrame, source: str = "source", cycle: tuple[int, ...] = (1, 2, 3)) -> DataFrame:
     """Weigh distinct sources by a repeating cycle, in code point order with null last."""
@@ -97,16 +98,30 @@ def mix_sources(
     })
     before = (F.col("place") - F.col("first")).cast("decimal(18,0)")
 
-    def crossed(end: Column) -> Column:
-        return F.floor((end * F.col("rate") + F.col("shift")) / F.lit(unit))
-
-    return placed.join(plan, placed["source"].eqNullSafe(plan["from"])).select(
+    def copies(shift: Column) -> Column:
+        """Integers that the document's interval crosses, once the offset is added."""
+        ends = [F.floor((end * F.col("rate") + shift.cast("decimal(20,0)")) / F.lit(unit)) for end in (before, before + 1)]
+        return (ends[1] - ends[0]).cast("long")
+
+    drawn = placed.join(plan, placed["source"].eqNullSafe(plan["from"]))
+    # A few long documents can carry a small source past its target.  So several offsets, evenly
+    # spread from the random one, are tried on the sizes alone, and the nearest total wins.
+    offsets = [F.pmod(F.col("shift") + F.lit(step * unit // _OFFSETS), F.lit(unit)) for step in range(_OFFSETS)]
+    misses = [
+        F.struct(
+            F.abs(F.sum(F.col("size") * F.col("rows") * copies(offset)) - F.first("target")).alias("miss"),
+            F.first(offset).cast("long").alias("offset"),
+        )
+        for offset in offsets
+    ]
+    best = drawn.groupBy("from").agg(F.array_min(F.array(*misses))["offset"].alias("offset")).withColumnRenamed("from", "of")
+    return drawn.join(best, F.col("from").eqNullSafe(F.col("of"))).select(
         F.col("id").alias(doc_id),
         F.col("source").alias(source),
         "size",
         "source_size",
         "target",
-        (crossed(before + 1) - crossed(before)).cast("long").alias("copies"),
+        copies(F.col("offset")).alias("copies"),
     )
 
 
