@@ -24,11 +24,14 @@ def prepare_session(spark: SparkSession) -> SparkSession:
 def scratch_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    A session without one (a laptop or a test run) gets a fresh temporary
-    folder, registered as its checkpoint directory.
+    A local session without one (a laptop or a test run) gets a fresh temporary
+    folder, registered as its checkpoint directory.  On a cluster it must be set,
+    as executors do not share the machine's own folders.
     """
     root = spark.conf.get(_SCRATCH_KEY, None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"set {_SCRATCH_KEY} to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="sensorhouse-")
         spark.conf.set(_SCRATCH_KEY, root)
         spark.sparkContext.setCheckpointDir(root)
