@@ -1,12 +1,19 @@
 """Streaming Silver: from a typed event feed, or from landing files as they land.
 
-Each Silver micro-batch is written to its own folder, once: a replayed batch
-finds its folder committed and writes nothing, so downstream readers never
-see a row twice.
+Each Silver micro-batch appears as a folder of its own, once.  It is written
+under a hidden name and renamed when complete, so readers see all of a batch or
+nothing of it, and a replayed batch that finds its folder writes nothing.  This
+needs a file system that renames folders in one step, as HDFS does.
+
+The first copy of an event to arrive is kept.  Within a micro-batch the order
+of arrival decides, so by default a micro-batch takes all files that are there.
+A limit on files per micro-batch is safe only if the files' modification times
+follow the arrival order of their rows.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,21 +62,22 @@ def keep_first_arrival(valid: DataFrame, key: str, order: Sequence[str]) -> Data
     )
 
 
-def _hadoop_path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
-
 def _append_first_arrivals(silver_path: str, columns: Sequence[str]):
     """foreachBatch writer: new keys' first rows into ``silver_path/batch-<id>``, once per batch id."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        target = f"{silver_path}/batch-{batch_id:012d}"
-        if _hadoop_path_exists(batch.sparkSession, f"{target}/_SUCCESS"):
+        context = batch.sparkSession.sparkContext
+        path = context._jvm.org.apache.hadoop.fs.Path
+        target = path(f"{silver_path}/batch-{batch_id:012d}")
+        files = target.getFileSystem(context._jsc.hadoopConfiguration())
+        if files.exists(target):
             return
+        # Readers skip names that begin with an underscore.
+        staged = f"{silver_path}/_staged/{uuid.uuid4().hex}"
         new = batch.filter(F.col("_first_batch") == F.col("_last_batch")).select("_first.*")
-        new.select(*columns).write.mode("overwrite").parquet(target)
+        new.select(*columns).write.parquet(staged)
+        if not files.rename(path(staged), target):
+            raise OSError(f"could not publish micro-batch {batch_id} as {target}")
 
     return write
 
@@ -86,13 +94,17 @@ def _first_arrival_sink(
     )
 
 
-def typed_feed_stream(spark: SparkSession, feed_path: str, files_per_batch: int = 8) -> DataFrame:
+def _file_limit(files_per_batch: int | None) -> dict[str, int]:
+    return {} if files_per_batch is None else {"maxFilesPerTrigger": files_per_batch}
+
+
+def typed_feed_stream(spark: SparkSession, feed_path: str, files_per_batch: int | None = None) -> DataFrame:
     """The typed event feed as a stream of Parquet files, oldest first."""
     prepare_session(spark)
     return (
         spark.readStream.schema(TYPED_FEED_SCHEMA)
         .option("recursiveFileLookup", "true")
-        .option("maxFilesPerTrigger", files_per_batch)
+        .options(**_file_limit(files_per_batch))
         .parquet(feed_path)
     )
 
@@ -143,7 +155,7 @@ def silver_stream(spark: SparkSession, silver_path: str, schema: StructType = TY
     return spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(silver_path)
 
 
-def landing_line_stream(spark: SparkSession, landing_root: str, files_per_batch: int = 1000) -> DataFrame:
+def landing_line_stream(spark: SparkSession, landing_root: str, files_per_batch: int | None = None) -> DataFrame:
     """Landing files as they arrive, oldest first, split into numbered physical lines.
 
     A landing file lands whole, so each new file is read as one text value
@@ -156,7 +168,7 @@ def landing_line_stream(spark: SparkSession, landing_root: str, files_per_batch:
         spark.readStream.format("text")
         .option("wholetext", "true")
         .option("recursiveFileLookup", "true")
-        .option("maxFilesPerTrigger", files_per_batch)
+        .options(**_file_limit(files_per_batch))
         .load(landing_root)
         .select(
             F.col("_metadata.file_path").alias("_path"),
