@@ -64,6 +64,16 @@ def test_appended_lines_give_back_the_valid_rows(spark):
     assert reread.exceptAll(expected).count() == 0
 
 
+def test_the_append_job_keeps_the_order_of_source_lines(spark):
+    folder = data_dir("odd")
+    appended = refresh.bronze_append(spark, folder).select("source_file", F.col("source_line").alias("line_no"), "line")
+    run = landing.run_silver_layer(appended.withColumn("arrived_at", F.current_timestamp()), tempfile.mkdtemp(prefix="silver-"))
+    reread = landing.read_silver(spark, run.silver_path).select(*EVENT_FIELDS)
+    expected = typed_silver(sensor_events(spark, folder)).select(*EVENT_FIELDS)
+    assert reread.count() == expected.count()
+    assert reread.exceptAll(expected).count() == 0
+
+
 def test_appended_lines_write_nulls_and_non_finite_tokens(spark):
     rows = spark.createDataFrame(
         [("e1", None, float("nan"), float("inf"))], "event_id string, device_id string, temperature double, humidity double"
