@@ -8,6 +8,7 @@ from sensorhouse.operators import catalog
 from sensorhouse.plans.gold import silver_of
 from sensorhouse.plans.silver_sql import TYPED_SILVER_SQL
 from sensorhouse.session import new_run_folder
+from sensorhouse.sources.registry import read_registry_document, read_template_document
 from sensorhouse.sources.tables import buildings, room_templates
 
 _FLAT_COLUMNS = (
@@ -41,9 +42,22 @@ def rooms_without_template(spark: SparkSession, folder: str) -> DataFrame:
 
 def write_device_catalog(spark: SparkSession, folder: str, out_path: str) -> DataFrame:
     """Build the device catalog, fail before writing if it is incomplete, write it as Parquet."""
-    built = catalog.device_catalog(buildings(spark, folder), room_templates(spark, folder))
+    return _written(catalog.device_catalog(buildings(spark, folder), room_templates(spark, folder)), out_path)
+
+
+def _written(built: DataFrame, out_path: str) -> DataFrame:
     built.orderBy("device_id").write.mode("overwrite").parquet(out_path)
-    return spark.read.parquet(out_path)
+    return built.sparkSession.read.parquet(out_path)
+
+
+def catalog_from_documents(spark: SparkSession, registry_path: str, templates_path: str, out_path: str) -> DataFrame:
+    """Build and write the device catalog from the registry and template documents alone.
+
+    Nothing is written if a document is missing, empty or not exactly one JSON
+    value, if a room type has no template, or if there are no rooms.
+    """
+    registry = read_registry_document(spark, registry_path)
+    return _written(catalog.device_catalog(registry, read_template_document(spark, templates_path)), out_path)
 
 
 def device_catalog(spark: SparkSession, folder: str) -> DataFrame:

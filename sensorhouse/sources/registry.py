@@ -1,10 +1,10 @@
-"""The building registry stored as whole JSON documents, one or more buildings per file."""
+"""The building registry and the room templates, stored as whole JSON documents."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, DoubleType, LongType, MapType, StringType, StructField, StructType
 
 from sensorhouse.session import prepare_session
 
@@ -23,25 +23,69 @@ BUILDING = StructType(
         StructField("floors", ArrayType(FLOOR)),
     ]
 )
+RANGES = StructType(
+    [
+        StructField("temperature_range", ArrayType(DoubleType())),
+        StructField("humidity_range", ArrayType(DoubleType())),
+        StructField("energy_range", ArrayType(DoubleType())),
+        StructField("air_quality_range", ArrayType(LongType())),
+        StructField("occupancy_range", ArrayType(LongType())),
+    ]
+)
+
+
+def _documents(spark: SparkSession, root: str) -> DataFrame:
+    prepare_session(spark)
+    return spark.read.text(root, wholetext=True, recursiveFileLookup=True)
+
+
+def _one_document(spark: SparkSession, path: str) -> DataFrame:
+    """The text of the only document under ``path``.  Spark's readers leave out empty files."""
+    documents = _documents(spark, path)
+    found = documents.count()
+    if found != 1:
+        raise ValueError(f"expected one JSON document with content at {path}, found {found}")
+    return documents
+
+
+def _parsed(schema: DataType) -> Column:
+    """The document's JSON value; a text that is not exactly one value of that form fails the job.
+
+    Spark's parser ignores what follows a value, so the text is read as the
+    first of two array elements.
+    """
+    options = {"mode": "FAILFAST", "allowSingleQuotes": "false"}
+    pair = F.from_json(F.concat(F.lit("["), F.col("value"), F.lit(",null]")), ArrayType(schema), options)
+    failure = F.raise_error(F.lit("a document is not exactly one JSON value of the expected form"))
+    return F.when((F.size(pair) == 2) & pair[0].isNotNull(), pair[0]).otherwise(failure)
 
 
 def read_registry(spark: SparkSession, root: str) -> DataFrame:
     """One row per building from every JSON document under ``root``.
 
-    Each file holds a JSON array of building objects.  A file that is not
-    valid JSON of that shape, or a missing folder, fails the job.  Arrays keep
-    document order; nulls and empty arrays are kept as they are.
+    Each file holds a JSON array of building objects.  A file with content that
+    is not valid JSON of that shape, or a missing folder, fails the job.  Arrays
+    keep document order; nulls and empty arrays are kept as they are.
     """
-    prepare_session(spark)
-    docs = spark.read.option("recursiveFileLookup", "true").option("wholetext", "true").text(root)
-    parsed = docs.select(
-        F.from_json("value", ArrayType(BUILDING), {"mode": "FAILFAST", "allowSingleQuotes": "false"}).alias("doc")
-    )
-    checked = parsed.select(
-        F.assert_true(F.col("doc").isNotNull(), F.lit("registry document is not a JSON array of buildings")),
-        "doc",
+    return _documents(spark, root).select(F.explode(_parsed(ArrayType(BUILDING))).alias("b")).select("b.*")
+
+
+def read_registry_document(spark: SparkSession, path: str) -> DataFrame:
+    """The buildings of a single registry document, with list_position numbered in document order."""
+    listed = _one_document(spark, path).select(F.posexplode(_parsed(ArrayType(BUILDING))).alias("place", "b"))
+    return listed.select("b.*", "place").withColumn("list_position", F.col("place").cast("bigint")).drop("place")
+
+
+def read_template_document(spark: SparkSession, path: str) -> DataFrame:
+    """Room templates from a single document, an object that maps each room type to its five ranges.
+
+    Of a room type given twice, the last entry counts.
+    """
+    listed = _one_document(spark, path).select(
+        F.posexplode(F.map_entries(_parsed(MapType(StringType(), RANGES)))).alias("place", "entry")
     )
-    return checked.select(F.explode("doc").alias("b")).select("b.*")
+    last = listed.groupBy(F.col("entry.key").alias("room_type")).agg(F.max_by("entry.value", "place").alias("ranges"))
+    return last.select("room_type", "ranges.*")
 
 
 def registry_documents(buildings: DataFrame) -> DataFrame:
