@@ -15,8 +15,9 @@ Steps, each over all documents:
    blocks.
 4. Candidates whose signatures agree closely enough are confirmed on the full
    shingle sets of their texts.
-5. Confirmed links are merged by union-find inside tasks and by repeated
-   regrouping across them, until every group knows its smallest id.
+5. Confirmed links are merged by union-find inside tasks and by repeatedly
+   shortening chains of links across them, until every member of a group points
+   to its smallest id.
 """
 
 from __future__ import annotations
@@ -34,7 +35,7 @@ from sensorhouse.llm.texts import stored, text_blocks
 _PLACES = 256
 _ROWS = 6
 _BANDS = 32
-_TASK_LINKS = 1_000_000  # what union-find holds in one task, about 100 MB
+_HELD_NODES = 1_000_000  # what union-find holds at a time, about 100 MB
 
 _BYTE_VALUES = np.random.default_rng(71).integers(0, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
 _SPACES = np.isin(np.arange(256), [32, *range(9, 14)])
@@ -199,7 +200,10 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, width: int, percent: int) ->
 
 
 def _merged(links: DataFrame) -> DataFrame:
-    """Union-find over the links (a, b) that meet in one task: (a, b) with b the smallest id reached there."""
+    """Union-find over the links (a, b) that meet in one task: (a, b) with b the smallest id reached there.
+
+    A task with very many links merges them in several parts.
+    """
 
     def merge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parent: dict[int, int] = {}
@@ -212,14 +216,20 @@ def _merged(links: DataFrame) -> DataFrame:
                 parent[node], node = top, parent[node]
             return top
 
+        def merged() -> pa.RecordBatch:
+            nodes = [node for node in parent if parent[node] != node]
+            return pa.RecordBatch.from_arrays(
+                [pa.array(nodes, pa.int64()), pa.array([root(node) for node in nodes], pa.int64())], ["a", "b"]
+            )
+
         for batch in batches:
             for a, b in zip(batch.column("a").to_pylist(), batch.column("b").to_pylist(), strict=True):
                 low, high = sorted((root(a), root(b)))
                 parent[high] = low
-        nodes = [node for node in parent if parent[node] != node]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(nodes, pa.int64()), pa.array([root(node) for node in nodes], pa.int64())], ["a", "b"]
-        )
+            if len(parent) > _HELD_NODES:
+                yield merged()
+                parent.clear()
+        yield merged()
 
     return links.mapInArrow(merge, "a bigint, b bigint")
 
@@ -227,25 +237,23 @@ def _merged(links: DataFrame) -> DataFrame:
 def connected(links: DataFrame) -> DataFrame:
     """For every linked node but the smallest of its group: (a, b) with b the group's smallest id.
 
-    Each round merges links inside tasks, then lets every node point to the
-    smallest id it has met and links its other ids to that one.  Links are only
-    replaced by links inside the same group, and the rounds end when every node
-    points to one id that points nowhere itself.  Once the links that are left
-    fit into one task, it finishes the work.
+    Links are first merged inside tasks, which leaves links from larger to
+    smaller ids.  In each round every node finds the smallest id it is linked
+    to.  It then points to where that id points, which halves long chains, and
+    its other ids are linked to that smallest one.  Links are only replaced by
+    links to smaller ids inside the same group, so the rounds end: every node
+    then points to one id, which points nowhere itself.
     """
-    links = stored(_merged(links), "links")
+    links = stored(_merged(links).distinct(), "links")
     while True:
-        if links.count() <= _TASK_LINKS:
-            return stored(_merged(links.coalesce(1)), "links")
-        lowest = links.groupBy("a").agg(F.min("b").alias("low"), F.count_distinct("b").alias("ids"))
-        met = links.join(lowest, "a")
-        pointing = lowest.select("a", F.col("low").alias("b"))
-        bridges = met.where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
-        links = stored(_merged(pointing.unionByName(bridges).repartition("b")).distinct(), "links")
-        ends = links.select(F.col("a").alias("end"))
-        several = links.groupBy("a").count().where("count > 1")
-        if several.isEmpty() and links.join(ends, links["b"] == ends["end"], "left_semi").isEmpty():
-            return links
+        lowest = stored(links.groupBy("a").agg(F.min("b").alias("b")), "links")
+        onward = lowest.select(F.col("a").alias("b"), F.col("b").alias("low"))
+        if lowest.count() == links.count() and lowest.join(onward, "b", "left_semi").isEmpty():
+            return lowest
+        pointing = lowest.join(onward, "b", "left").select("a", F.coalesce("low", "b").alias("b"))
+        met = links.join(lowest.select("a", F.col("b").alias("low")), "a").where("b <> low")
+        bridges = met.select(F.col("b").alias("a"), F.col("low").alias("b"))
+        links = stored(_merged(pointing.unionByName(bridges).distinct()).distinct(), "links")
 
 
 def near_duplicate_groups(

@@ -225,6 +225,27 @@ def test_near_duplicate_groups_equal_all_pairs(spark, width, empty):
     assert near_duplicates.near_duplicate_groups(empty).count() == 0
 
 
+def test_chains_of_links_are_followed_across_tasks(spark):
+    rng = random.Random(6)
+    ids = rng.sample(range(1_000_000), 6_000)
+    groups = [ids[i : i + 60] for i in range(0, 6_000, 60)]
+    falling = [sorted(group) for group in groups[:50]]
+    links = [pair for group in falling + groups[50:] for pair in zip(group, group[1:], strict=False)]
+    rng.shuffle(links)
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(coalesce)
+    spark.conf.set(coalesce, "false")
+    try:
+        result = near_duplicates.connected(spark.createDataFrame(links, "a long, b long").repartition(16))
+        rows = [(r.a, r.b) for r in result.collect()]
+        sizes = [r["count"] for r in result.groupBy(F.input_file_name()).count().collect()]
+    finally:
+        spark.conf.set(coalesce, before)
+    assert sorted(rows) == sorted((i, min(group)) for group in groups for i in group if i != min(group))
+    # No task had all links.
+    assert max(sizes) < len(rows) / 2
+
+
 def test_warc_round_trip_and_reruns(spark):
     long = "<p>" + "x" * 200
     pages = [(i, f"http://a.example/{i}", f"<p>{i}" * 40) for i in range(30)] + [(50, "u", long), (40, "u", long), (60, None, None), (61, "u", "é"), (62, "u", "é")]
