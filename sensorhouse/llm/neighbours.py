@@ -1,11 +1,9 @@
-"""Approximate nearest neighbours by inner product, through a permutation index.
+"""Approximate nearest neighbours by inner product, through inverted files of pivots.
 
 Seen from any vector, a fixed set of pivot vectors has an order: the nearest
-first.  Similar vectors order the pivots alike.  The index keeps each vector's
-order as one byte per pivot and posts the vector in the inverted file of its
-nearest pivot.  A query reads the files of the pivots nearest to it, ranks what
-it finds there by footrule distance (the sum of the differences in rank), and
-reranks the best of each file by the exact inner product.
+first.  Similar vectors order the pivots alike.  The index posts each vector in
+the inverted file of its nearest pivot.  A query reads the files of the pivots
+nearest to it, and ranks every vector it finds there by the exact inner product.
 """
 
 from __future__ import annotations
@@ -34,43 +32,38 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
 
 
-def _bytes(column: pa.Array) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(len(column), -1)
+def indexed(vectors: DataFrame, pivots: np.ndarray, n_files: int = 1, posted: np.ndarray | None = None, least: int = 0) -> DataFrame:
+    """Add to (vec_id, vector) its ``files``: the ``n_files`` nearest pivots, nearest first.
 
-
-def indexed(vectors: DataFrame, pivots: np.ndarray, n_files: int = 1) -> DataFrame:
-    """Add to (vec_id, vector) the rank of every pivot, one byte each, and the ``n_files`` nearest pivots."""
-    shared = vectors.sparkSession.sparkContext.broadcast(pivots)
+    ``posted`` tells how many vectors each file holds.  Where the nearest files
+    hold fewer than ``least`` together, all files are given.
+    """
+    shared = vectors.sparkSession.sparkContext.broadcast((pivots, posted))
 
     def rank(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
+        pivots, posted = shared.value
         for batch in batches:
             if batch.num_rows:
-                order = np.argsort(-(_matrix(batch.column("vector")) @ shared.value.T), axis=1, kind="stable")
-                ranks = np.argsort(order, axis=1).astype(np.uint8)
+                order = np.argsort(-(_matrix(batch.column("vector")) @ pivots.T), axis=1, kind="stable").astype(np.int32)
+                files = [row if posted is not None and posted[row[:n_files]].sum() < least else row[:n_files] for row in order]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("vec_id"), batch.column("vector"), pa.array([row.tobytes() for row in ranks], pa.binary()),
-                     pa.array(list(order[:, :n_files].astype(np.int32)), pa.list_(pa.int32()))],
-                    ["vec_id", "vector", "ranks", "files"],
+                    [batch.column("vec_id"), batch.column("vector"), pa.array(files, pa.list_(pa.int32()))],
+                    ["vec_id", "vector", "files"],
                 )
 
-    return vectors.mapInArrow(rank, "vec_id bigint, vector array<double>, ranks binary, files array<int>")
+    return vectors.mapInArrow(rank, "vec_id bigint, vector array<double>, files array<int>")
 
 
-def _best(queries: pa.Table, posted: pa.Table, k: int, share: float, least: int) -> pa.Table:
+def _best(queries: pa.Table, posted: pa.Table, k: int) -> pa.Table:
     """For each query, the k nearest of the vectors posted in one block of one inverted file."""
-    posted = posted.sort_by("vec_id")
-    their_ranks, vectors, ids = _bytes(posted.column("ranks")), _matrix(posted.column("vector")), posted.column("vec_id").to_numpy()
-    own_ranks, own_vectors = _bytes(queries.column("ranks")), _matrix(queries.column("vector"))
-    keep = min(len(ids), max(least, int(np.ceil(share * len(ids)))))
-    place = np.arange(len(ids), dtype=np.int64)
+    vectors, ids = _matrix(posted.column("vector")), posted.column("vec_id").to_numpy()
     found = []
-    for ranks, vector in zip(own_ranks, own_vectors, strict=True):
-        footrule = (np.maximum(their_ranks, ranks) - np.minimum(their_ranks, ranks)).sum(axis=1, dtype=np.int64)
-        # Equal distances are told apart by id, so reruns keep the same vectors.
-        near = np.argpartition(footrule * len(ids) + place, keep - 1)[:keep]
-        scores = vectors[near] @ vector
-        top = np.lexsort((ids[near], -scores))[:k]
-        found.append([{"score": float(s), "vec_id": int(i)} for s, i in zip(scores[top], ids[near][top], strict=True)])
+    for vector in _matrix(queries.column("vector")):
+        # Unlike a matrix product, this adds up every row in the same order, so equal vectors have equal scores.
+        scores = np.einsum("ij,j->i", vectors, vector)
+        near = np.flatnonzero(scores >= np.partition(scores, -k)[-k]) if len(ids) > k else np.arange(len(ids))
+        top = near[np.lexsort((ids[near], -scores[near]))[:k]]
+        found.append([{"score": float(s), "vec_id": int(i)} for s, i in zip(scores[top], ids[top], strict=True)])
     return pa.table({"query": queries.column("vec_id"), "found": pa.array(found, _FOUND_ARROW)})
 
 
@@ -83,8 +76,6 @@ def nearest_neighbours(
     k: int = 20,
     n_pivots: int = 128,
     read_share: float = 0.75,
-    rerank_share: float = 0.08,
-    rerank_least: int = 32,
     block: int = 4_096,
 ) -> DataFrame:
     """The k vectors of largest inner product for each query: (query_id, rank, vec_id, score).
@@ -94,8 +85,9 @@ def nearest_neighbours(
     are exact, in double precision; which vectors are found is approximate.
     The pivots are a sample of ``n_pivots`` (at most 256) vectors, chosen by a
     hash of their id; every vector is indexed.  ``read_share`` is the share of
-    the inverted files a query reads, nearest pivots first.  Vectors without
-    any structure need a large share; clustered ones do with far less.
+    the inverted files a query reads, nearest pivots first; if they hold too few
+    vectors for k neighbours, it reads all files.  Vectors without any structure
+    need a large share; clustered ones do with far less.
 
     Vectors that are null, zero, hold null or non-finite components, or differ
     in length from the most common length take no part, nor do null ids.
@@ -122,7 +114,11 @@ def nearest_neighbours(
     # Equal queries are searched once, under the smallest of their ids.
     classes = stored(asked.groupBy("vector").agg(F.min("vec_id").alias("query")), "neighbours-queries")
     n_read = max(1, round(read_share * len(pivots)))
-    searched = indexed(classes.select(F.col("query").alias("vec_id"), "vector"), pivots, n_read)
+    held = np.zeros(len(pivots), np.int64)
+    for row in posted.groupBy("file").count().collect():
+        held[row["file"]] = row["count"]
+    # One more than k, since a query may find itself.
+    searched = indexed(classes.select(F.col("query").alias("vec_id"), "vector"), pivots, n_read, held, k + 1)
 
     # Long files and many queries are cut into blocks, and every pair of blocks meets in one task.
     # There is one count per pivot, so the table of blocks is small.
@@ -132,20 +128,20 @@ def nearest_neighbours(
         "file",
         F.pmod(F.xxhash64("vec_id"), F.col("blocks")).cast("int").alias("part"),
         F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1))).alias("query_part"),
-        "vec_id", "vector", "ranks",
+        "vec_id", "vector",
     )
     readers = (
         searched.withColumn("query_part", F.pmod(F.xxhash64("vec_id"), F.lit(query_blocks)).cast("int"))
         .withColumn("file", F.explode("files"))
         .join(F.broadcast(files), "file")
-        .select("file", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("part"), "query_part", "vec_id", "vector", "ranks")
+        .select("file", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("part"), "query_part", "vec_id", "vector")
     )
     keys = ("file", "part", "query_part")
 
     def search(queries_here: pa.Table, posted_here: pa.Table) -> pa.Table:
         if not queries_here.num_rows or not posted_here.num_rows:
             return pa.table({"query": pa.array([], pa.int64()), "found": pa.array([], _FOUND_ARROW)})
-        return _best(queries_here, posted_here, k + 1, rerank_share, rerank_least)
+        return _best(queries_here, posted_here, k + 1)
 
     found = readers.groupBy(*keys).cogroup(pieces.groupBy(*keys)).applyInArrow(search, f"query bigint, found {_FOUND}")
     ordered = F.array_sort(

@@ -128,6 +128,21 @@ def test_neighbours_find_nine_in_ten_and_score_exactly(spark):
     assert neighbours.nearest_neighbours(table.limit(0), queries.limit(0)).count() == 0
 
 
+def test_neighbours_are_found_in_long_files_and_tiny_tables(spark):
+    rng = np.random.default_rng(8)
+    vectors = rng.normal(size=(12_000, 48))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = defaultdict(set)
+    for row in neighbours.nearest_neighbours(table, table.where("vec_id % 300 = 0"), n_pivots=16).collect():
+        found[row.query_id].add(row.vec_id)
+    hits = sum(len(set(np.argsort(-(vectors @ vectors[query]))[1:21]) & hit) for query, hit in found.items())
+    assert len(found) == 40 and hits >= 0.9 * 20 * 40
+    tiny = table.where("vec_id < 25")
+    counts = neighbours.nearest_neighbours(tiny, tiny).groupBy("query_id").count().collect()
+    assert [row["count"] for row in counts] == [20] * 25
+
+
 def test_model_scores_beat_word_frequencies_on_unseen_texts(spark):
     # Made-up text in which every word calls for a particular next one most of the time.
     rng = random.Random(9)
