@@ -27,10 +27,17 @@ def repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def near_duplicate_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    groups = near_duplicates.near_duplicate_groups(docs)
-    gone = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one document of each group of near duplicates: the one with the smallest id.
+
+    Rows are told apart by a stored number, so of rows that share an id or have
+    none, one is kept too.
+    """
+    numbered = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "numbered")
+    groups = near_duplicates.near_duplicate_groups(numbered.select("row", "doc.text"), doc_id="row")
+    order = F.struct(F.col("doc.doc_id").isNull().alias("no_id"), F.col("doc.doc_id").alias("id"), "row")
+    members = groups.join(numbered.select("row", order.alias("order")), "row")
+    kept = members.groupBy("component_id").agg(F.min("order").alias("first")).select("first.row")
+    return numbered.join(kept, "row", "left_semi").select("doc.*")
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

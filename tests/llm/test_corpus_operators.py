@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from sensorhouse.llm import (
     line_dedup,
     lm_scoring,
@@ -261,6 +262,14 @@ def test_chains_of_links_are_followed_across_tasks(spark):
     assert max(sizes) < len(rows) / 2
 
 
+def test_one_row_of_each_group_is_kept_whatever_its_id(spark):
+    one, other, third = (" ".join(f"{name}{i}" for i in range(60)) for name in "abc")
+    rows = [(5, one), (5, one), (3, one + " more"), (None, one), (None, other), (None, other), (7, third), (None, None), (8, " ")]
+    table = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    kept = corpus_pipeline.near_duplicate_documents(spark, table, "").collect()
+    assert Counter(map(tuple, kept)) == Counter([(3, one + " more"), (None, other), (7, third), (None, None), (8, " ")])
+
+
 def test_warc_round_trip_and_reruns(spark):
     long = "<p>" + "x" * 200
     pages = [(i, f"http://a.example/{i}", f"<p>{i}" * 40) for i in range(30)] + [(50, "u", long), (40, "u", long), (60, None, None), (61, "u", "é"), (62, "u", "é")]
