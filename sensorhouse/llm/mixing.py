@@ -2,10 +2,15 @@
 
 Every source gets a target in words.  Each of its documents is expected to
 appear target / source size times.  Put in order of size, the documents take
-up intervals of that length on a line; one random offset per source is added,
-and a document is emitted once per integer its interval crosses.  A source's
-total therefore stays within about one document's size of its target, however
-uneven the sizes are.
+up intervals of that length on a line; one offset per source is added, and a
+document is emitted once per integer its interval crosses.  A source's total
+therefore stays within about one document's size of its target, however uneven
+the sizes are.
+
+The offset is the one of 16, evenly spread from a random one, whose total is
+nearest to the target.  That choice depends on the sizes, so a document's mean
+number of copies over many seeds is only close to target / source size, and in
+a source of few documents it can be well off.
 """
 
 from __future__ import annotations
