@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorhouse.llm import (
+    best_fit,
+    infilling,
     line_dedup,
     lm_scoring,
     mixing,
@@ -15,6 +17,7 @@ from sensorhouse.llm import (
     neighbours,
     packing,
     quality,
+    source_divergence,
     token_counts,
     warc,
 )
@@ -91,3 +94,24 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document a mix of sources with weights 1, 2, 3, repeating, takes."""
     mix = mixing.mix_sources(read_table(spark, folder, "documents"))
     return mix.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def best_fit_sequences(spark: SparkSession, folder: str, longest: int = 2048) -> DataFrame:
+    """Every document placed in as few training sequences as possible, cut only if longer than a sequence."""
+    documents = read_table(spark, folder, "documents")
+    pieces = best_fit.cut_documents(documents, tokenizer_file("word_bpe_49k.json"), longest=longest)
+    return best_fit.pack_best_fit(pieces.select("doc_id", "piece", "start", "length", F.crc32("tokens").alias("ids_crc32")), longest)
+
+
+def source_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the terms of every source depart from its language and from each other source."""
+    return source_divergence.audit_sources(read_table(spark, folder, "documents"))
+
+
+def infilled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document as a fill-in-the-middle sample, with checksums of the sample and of the text rebuilt from it."""
+    samples = infilling.infill_documents(read_table(spark, folder, "documents"))
+    return samples.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"), F.sha2(infilling.restored_text("output", "form"), 256).alias("restored_sha256"),
+    )
