@@ -237,13 +237,24 @@ def cut_documents(
         def encoded(texts: list[str]) -> list[bytes]:
             return [array("I", found.ids).tobytes() for found in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+        (bar,) = array("I", encoded(["|"])[0])
+
+        def encoded_words(words: set[str]) -> Iterator[tuple[str, bytes]]:
+            """Encode words as one text, which is faster; the bars between them show where each ends."""
+            barred = [word for word in words if "|" in word]
+            plain = list(words.difference(barred))
+            (ids,) = encoded([" | ".join([*plain, ""])])
+            ends = 4 * np.flatnonzero(np.frombuffer(ids, np.uint32) == bar)
+            yield from zip(barred, encoded(barred), strict=True)
+            yield from zip(plain, map(ids.__getitem__, map(slice, [0, *(ends[:-1] + 4).tolist()], ends.tolist())))
+
         for block in text_blocks(batches, "text"):
             texts = [value or "" for value in block.column("text").to_pylist()]
             parts = [None if special.search(value) or _NOT_SPACE.search(value) else value.split() for value in texts]
             if len(cache) > cache_size:
                 cache.clear()
-            unknown = list(set().union(*(part for part in parts if part)).difference(cache))
-            cache.update(zip(unknown, encoded(unknown), strict=True))
+            unknown = set().union(*(part for part in parts if part)).difference(cache)
+            cache.update(encoded_words(unknown))
             owner, number, start, tokens = [], [], [], []
             for i, (value, part) in enumerate(zip(texts, parts, strict=True)):
                 ids = b"".join(map(cache.__getitem__, part)) if part is not None else encoded([value])[0]

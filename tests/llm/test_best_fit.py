@@ -94,7 +94,7 @@ def test_lengths_that_fit_no_sequence_are_refused(spark, length):
 
 
 def test_documents_are_cut_only_beyond_a_sequence(spark):
-    texts = [None, "", " \n", "It's one.", "Hi<|endoftext|> there\x1c?\x1c!  x \n\n y ", "élan École é", "w1 w2, " * 40, "long" * 5_000, "It's one."]
+    texts = [None, "", " \n", "It's one.", "Hi<|endoftext|> there\x1c?\x1c!  x \n\n y ", "élan École é", "w1 w2, " * 40, "long" * 5_000, "It's one.", "a|b | || c"]
     rows = [(i if i else None, text, 0) for i, text in enumerate(texts)]
     cut = cut_documents(spark.createDataFrame(rows, "doc_id long, text string, piece int").repartition(2), WORD_VOCABULARY, longest=50).collect()
     tokenizer = Tokenizer.from_file(WORD_VOCABULARY)
