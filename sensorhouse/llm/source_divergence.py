@@ -28,7 +28,26 @@ _LETTERS = bytes(code if code >= 0x80 else ord(chr(code).lower()) if chr(code).i
 _SCALE = 1_000_000_000
 
 
-def count_terms(texts: DataFrame, most_terms: int = 400_000, most_bytes: int = 1 << 26) -> DataFrame:
+def terms_of_tasks(texts: DataFrame, most_terms: int = 1_000_000, most_bytes: int = 1 << 26) -> DataFrame:
+    """The different terms of each task, as a column ``term``; memory is bounded as in :func:`count_terms`."""
+
+    def list_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: set[bytes] = set()
+        read = 0
+        for block in text_blocks(batches, "text"):
+            for text in block.column("text").to_pylist():
+                found.update(text.translate(_LETTERS).split())
+                read += len(text)
+            if read > most_bytes or len(found) > most_terms:
+                yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary())], ["term"])
+                found, read = set(), 0
+        yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary())], ["term"])
+
+    rows = texts.select(F.col("text").cast("binary").alias("text")).mapInArrow(list_terms, "term binary")
+    return rows.select(F.col("term").cast("string").alias("term"))
+
+
+def count_terms(texts: DataFrame, most_terms: int = 600_000, most_bytes: int = 1 << 26) -> DataFrame:
     """Count terms by (lang, source) within each task: (lang, source, term, n, n_documents).
 
     A task hands on its counts whenever it holds ``most_terms`` terms or has read
@@ -84,11 +103,11 @@ def kept_terms(texts: DataFrame, least_documents: int, digest: Callable[[str], C
     """
     counts = count_terms(texts).withColumn("digest", digest("term"))
     frequent = stored(_frequent(counts.drop("term"), "digest", least_documents), "term-counts")
-    by_task = count_terms(texts.withColumns({"lang": F.lit(""), "source": F.lit("")})).select(digest("term").alias("digest"), "term")
+    by_task = terms_of_tasks(texts).withColumn("digest", digest("term"))
     spelled = by_task.join(frequent.select("digest").distinct(), "digest", "left_semi").groupBy("digest")
     spelled = stored(spelled.agg(F.min("term").alias("first"), F.max("term").alias("last")), "term-texts")
 
-    shared = spelled.where("first < last").select("digest")
+    shared = stored(spelled.where("first < last").select("digest"), "split-digests")  # nearly always empty
     split = _frequent(counts.join(shared, "digest", "left_semi"), "term", least_documents)
     terms = frequent.join(shared, "digest", "left_anti").withColumn("term", F.lit(None).cast("string"))
     return terms.unionByName(split.withColumn("digest", digest("term"))), spelled
