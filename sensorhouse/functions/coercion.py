@@ -49,9 +49,13 @@ def _number_token(key: str) -> str:
 def json_value_text(v: Column, line: Column, key: str) -> Column:
     """A value of key ``key`` as text: a JSON string's content, a number as written
     in the line (72.50 stays 72.50), and JSON text for booleans, arrays and objects.
+
+    The line may give the same key in a nested object too, so the text found in
+    it counts only if it is the same number.
     """
     kind = variant_kind(v)
-    written = F.nullif(F.regexp_extract(line, _number_token(key), 1), F.lit(""))
+    found = F.regexp_extract(line, _number_token(key), 1)
+    written = F.when(found.try_cast("double") == F.variant_get(v, "$", "double"), found)
     return (
         F.when(kind == "STRING", variant_text(v))
         .when(kind.rlike(_NUMBER_KIND), F.coalesce(written, variant_text(v)))

@@ -37,23 +37,31 @@ def ordinary_part(c: Column | str) -> Column:
 
 
 def large_part(c: Column | str) -> Column:
-    """The value to six decimals if ``ordinary_part`` cannot hold it, else null.
+    """The value to six decimals if it is from 1e12 to 1e21 in size, else null."""
+    c = _col(c)
+    return F.when(ordinary_part(c).isNull() & (F.abs(c) <= F.lit(_WIDE_BOUND)), c.try_cast(_WIDE))
 
-    Values beyond 1e21 in size count as 1e21, the most that sums can hold exactly.
-    """
+
+def huge_part(c: Column | str) -> Column:
+    """The value itself if it is beyond 1e21 in size, else null; NaN gives null."""
     c = _col(c)
-    bounded = F.greatest(F.least(c, F.lit(_WIDE_BOUND)), F.lit(-_WIDE_BOUND))
-    return F.when(ordinary_part(c).isNull(), bounded.try_cast(_WIDE))
+    return F.when((F.abs(c) > F.lit(_WIDE_BOUND)) & ~F.isnan(c), c)
+
+
+def joined_sum(ordinary: Column, large: Column, huge: Column) -> Column:
+    """One double from the sums of the three parts; null if all three are null."""
+    exact = F.coalesce(ordinary + large, ordinary, large).cast("double")
+    return F.coalesce(exact + huge, exact, huge)
 
 
 def exact_sum(c: Column | str) -> Column:
     """Aggregate: sum of the values taken to six decimals, as a double.
 
-    Ordinary and very large values are summed apart, both exactly, so the row
-    order never matters.  Null when the group has no value.
+    Ordinary and large values are summed apart, both exactly, so the row order
+    never matters.  Values beyond 1e21, which no decimal column can hold, are
+    added as doubles: right to about 15 digits.  Null when the group has no value.
     """
-    ordinary, large = F.sum(ordinary_part(c)), F.sum(large_part(c))
-    return F.coalesce(ordinary + large, ordinary, large).cast("double")
+    return joined_sum(F.sum(ordinary_part(c)), F.sum(large_part(c)), F.sum(huge_part(c)))
 
 
 def exact_mean(c: Column | str) -> Column:

@@ -33,7 +33,10 @@ WHITE_SPACE = r"[\t\n\x0b\x0c\r\x1c-\x1f \x85\xa0\u1680\u2000-\u200a\u2028\u2029
 _EVENT_VARIANTS = StructType([StructField(c, VariantType()) for c in EVENT_FIELDS])
 _JSON_OPTIONS = {"allowSingleQuotes": "false", "mode": "PERMISSIVE"}
 
-BRONZE_TEXT_COLUMNS: tuple[str, ...] = EVENT_FIELDS
+_WRITTEN_ROW = (
+    "_source_file string, _source_line bigint, _parse_error boolean, _raw_record string, _event struct<"
+    + ", ".join(f"`{c}`: string" for c in EVENT_FIELDS) + ">"
+)
 
 
 def spread_small_input(df: DataFrame) -> DataFrame:
@@ -99,17 +102,33 @@ def parse_lines(lines: DataFrame, file_col: str = "source_file", line_col: str =
     )
 
 
-def bronze_text(parsed: DataFrame) -> DataFrame:
-    """Each of the 14 event keys as text: a string's content or another value's JSON text."""
-    return parsed.select(
-        "_source_file",
-        "_source_line",
-        "_parse_error",
-        "_raw_record",
-        *[json_value_text(F.col(f"_event.{c}"), F.col("_line_text"), c).alias(c) for c in EVENT_FIELDS],
+def rows_as_json(parsed: DataFrame) -> DataFrame:
+    """Parsed lines as JSON lines (column ``value``) for :func:`event_text`.
+
+    Each holds the line's place and flags, and under ``_event`` the event's own
+    text, untouched.
+    """
+    place = F.to_json(F.struct("_source_file", "_source_line", "_parse_error", "_raw_record"), {"ignoreNullFields": "false"})
+    event = F.when(F.col("_parse_error"), "null").otherwise(F.col("_line_text"))
+    opened = F.expr("left(place, length(place) - 1)")
+    return parsed.select(place.alias("place"), event.alias("event")).select(
+        F.concat(opened, F.lit(',"_event":'), F.col("event"), F.lit("}")).alias("value")
     )
 
 
+def event_text(parsed: DataFrame, folder: str) -> DataFrame:
+    """Each of the 14 event keys as text: a string's content, or any other value as written in the line.
+
+    Spark keeps a value's own text (72.50, 1e999, the key order and spaces of an
+    object) only where its JSON file reader fills a string column, not in
+    ``from_json``.  So the parsed lines are written to ``folder``, a new one, and
+    read back by that reader; each row carries its file and line along.
+    """
+    rows_as_json(parsed).write.option("lineSep", "\n").text(folder)
+    reader = parsed.sparkSession.read.schema(_WRITTEN_ROW).options(mode="FAILFAST", allowSingleQuotes="false", lineSep="\n")
+    return reader.json(folder).select("_source_file", "_source_line", "_parse_error", "_raw_record", *[f"_event.{c}" for c in EVENT_FIELDS])
+
+
 def coerced_fields() -> list[Column]:
     """The 14 typed event fields from ``_event``, in order."""
     def ev(c: str) -> Column:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sensorhouse.operators import analysis
+from sensorhouse.operators import analysis, runs
 from sensorhouse.plans.gold import silver_of
 from sensorhouse.plans.silver_sql import TYPED_SILVER_SQL, exact_mean_sql, exact_sum_sql, round2_sql
 
@@ -54,6 +54,16 @@ def room_renames(spark: SparkSession, folder: str) -> DataFrame:
     return analysis.room_renames(silver_of(spark, folder))
 
 
+def device_location_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each device was and when, to match a reading or an alert to the place of that time."""
+    return runs.location_history(silver_of(spark, folder))
+
+
+def overheating_episodes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stretch in which a device ran hot: when it began, how hot it got, when it recovered."""
+    return runs.overheating_episodes(silver_of(spark, folder))
+
+
 def offline_intervals(spark: SparkSession, folder: str) -> DataFrame:
     """Each device's silences longer than the offline limit."""
     return analysis.offline_intervals(silver_of(spark, folder))
@@ -189,3 +199,34 @@ SELECT room_id, CAST((isodow("timestamp") - 1) * 24 + hour("timestamp") AS INTEG
   MAX(occupancy) AS peak_occupancy
 FROM typed_silver GROUP BY ALL
 """
+
+# Runs of rows with the same place: the row number less the row number within the place is constant in a run.
+DEVICE_LOCATION_HISTORY_SQL = f"""
+WITH {TYPED_SILVER_SQL}, placed AS (
+  SELECT *, row_number() OVER (PARTITION BY device_id ORDER BY "timestamp", source_file, source_line)
+    - row_number() OVER (PARTITION BY device_id, building_id, floor, room_id ORDER BY "timestamp", source_file, source_line) AS run
+  FROM typed_silver
+), periods AS (
+  SELECT device_id, building_id, floor, room_id, MIN("timestamp") AS valid_from, COUNT(*) AS total_events,
+    MIN(("timestamp", source_file, source_line)) AS first_row
+  FROM placed GROUP BY device_id, building_id, floor, room_id, run
+)
+SELECT device_id, row_number() OVER device AS version, building_id, floor, room_id, valid_from,
+  lead(valid_from) OVER device AS valid_to, total_events
+FROM periods WINDOW device AS (PARTITION BY device_id ORDER BY first_row)
+"""
+
+# A hot row belongs to the episode that the number of cooler rows before it names.
+OVERHEATING_EPISODES_SQL = f"""
+WITH {TYPED_SILVER_SQL}, measured AS (
+  SELECT *, COUNT(*) FILTER (NOT temperature > 78) OVER device AS cooler, lead("timestamp") OVER device AS next_at
+  FROM typed_silver WINDOW device AS (PARTITION BY device_id ORDER BY "timestamp", source_file, source_line)
+), hot AS (
+  SELECT device_id, cooler, MIN("timestamp") AS started_at, MAX("timestamp") AS last_hot_at,
+    arg_max(next_at, ("timestamp", source_file, source_line)) AS next_at,
+    bool_or(next_at IS NULL) AS open, COUNT(*) AS readings, MAX(temperature) AS peak_temperature
+  FROM measured WHERE temperature > 78 GROUP BY device_id, cooler
+)
+SELECT device_id, row_number() OVER (PARTITION BY device_id ORDER BY cooler) AS episode, started_at, last_hot_at,
+  CASE WHEN NOT open THEN next_at END AS recovered_at, readings, peak_temperature FROM hot
+"""

@@ -132,7 +132,7 @@ def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
 
 def bronze_scan_lines(lines: DataFrame) -> DataFrame:
     """Non-blank lines with parse flags, raw text of parse errors, and the 14 keys as text."""
-    return bronze.bronze_text(bronze.parse_lines(lines))
+    return bronze.event_text(bronze.parse_lines(lines), new_run_folder(lines.sparkSession, "event-text"))
 
 
 def silver_run_counts_of(lines: DataFrame, rules: ValidationRules = DEFAULT_RULES) -> DataFrame:

@@ -35,12 +35,21 @@ RANGES = StructType(
 
 
 def _documents(spark: SparkSession, root: str) -> DataFrame:
+    """The text of every document under ``root``.
+
+    Spark's readers leave out empty files, so the documents read are compared
+    with the files listed: a file without content fails the job.
+    """
     prepare_session(spark)
-    return spark.read.text(root, wholetext=True, recursiveFileLookup=True)
+    documents = spark.read.text(root, wholetext=True, recursiveFileLookup=True)
+    listed, found = len(documents.inputFiles()), documents.count()
+    if found != listed:
+        raise ValueError(f"{listed - found} of {listed} documents under {root} are empty")
+    return documents
 
 
 def _one_document(spark: SparkSession, path: str) -> DataFrame:
-    """The text of the only document under ``path``.  Spark's readers leave out empty files."""
+    """The text of the only document under ``path``."""
     documents = _documents(spark, path)
     found = documents.count()
     if found != 1:

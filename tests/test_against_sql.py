@@ -28,6 +28,8 @@ JOBS = [
     (insights, "moved_devices"),
     (insights, "room_renames"),
     (insights, "offline_intervals"),
+    (insights, "device_location_history"),
+    (insights, "overheating_episodes"),
     (insights, "reading_anomalies"),
     (insights, "device_uptime"),
     (insights, "room_occupancy_profile"),

@@ -75,6 +75,15 @@ def test_very_large_readings_are_summed_exactly(spark, reverse):
     assert r.total_energy_usage == pytest.approx(10000000000000010.0, abs=2)
 
 
+@pytest.mark.parametrize("values,total", [([3e21, 3e21], 6e21), ([1e300, 2e300, 5.0], 3e300), ([4e21, 1e15, 2.5], 4.000001e21)])
+def test_readings_of_any_size_count_in_full(spark, values, total):
+    rows = [event(event_id=f"e{i}", energy_usage=v) for i, v in enumerate(values)]
+    for table in (metrics.location_metrics, metrics.hourly_metrics):
+        assert table(typed_frame(spark, rows)).first().total_energy_usage == pytest.approx(total, rel=1e-14)
+    mean = metrics.device_metrics(typed_frame(spark, rows)).first().average_energy_usage
+    assert mean == pytest.approx(total / len(values), rel=1e-14)
+
+
 def test_catalog_numbers_rooms_in_document_order(spark):
     def building(key, position, floors):
         return (key, position, key.title(), None, None, None, floors)

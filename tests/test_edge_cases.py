@@ -116,7 +116,7 @@ def _with(key, raw):
      "\t" + BASE_LINE[:-1]],
 )
 def test_parse_errors_keep_raw_text(spark, line):
-    r = bronze.bronze_text(bronze.parse_lines(_lines(spark, [line]))).first()
+    r = landing.bronze_scan_lines(_lines(spark, [line])).first()
     assert r._parse_error is True and r._raw_record == line.strip()
     assert r.event_id is None
 
@@ -160,7 +160,7 @@ def test_timestamp_coercion(spark, raw, expected):
 
 def test_numbers_keep_their_written_text(spark):
     line = _with("temperature", "72.50").replace('"humidity": 40', '"humidity": 1e999')
-    r = bronze.bronze_text(bronze.parse_lines(_lines(spark, [line]))).first()
+    r = landing.bronze_scan_lines(_lines(spark, [line])).first()
     assert (r.temperature, r.humidity, r.floor) == ("72.50", "1e999", "1")
 
 

@@ -98,3 +98,25 @@ def test_rerun_replaces_outputs(spark):
     assert first == second
     assert landing.read_silver(spark, second.silver_path).count() == second.written
     assert landing.read_quarantine(spark, second.quarantine_path).count() == second.rejected
+
+
+# Made-up lines whose values a JSON parser would rewrite: number formats, nested and repeated keys, objects.
+WRITTEN = [
+    ('{"meta": {"device_id": 5}, "device_id": 7}', {"device_id": "7"}),
+    ('{"temperature": 72.50, "humidity": 1e999, "occupancy": -0.0}', {"temperature": "72.50", "humidity": "1e999", "occupancy": "-0.0"}),
+    ('{"room": {"b": 72.50,  "a": [1, 2.0]}, "floor": [ 1.0 ]}', {"room": '{"b": 72.50,  "a": [1, 2.0]}', "floor": "[ 1.0 ]"}),
+    ('{"room": "a \\"quoted\\" \\u00e9 é\\n", "floor": null, "event_id": true}', {"room": 'a "quoted" é é\n', "event_id": "true"}),
+    ('{"temperature": NaN,\r "energy_usage": 12345678901234567890123}', {"temperature": "NaN", "energy_usage": "12345678901234567890123"}),
+]
+
+
+def test_event_text_is_kept_as_written(spark):
+    lines = spark.createDataFrame(
+        [("f", i, None, line) for i, (line, _) in enumerate(WRITTEN)] + [("f", 99, None, "{broken} \u00e9")],
+        "source_file string, line_no bigint, arrived_at timestamp, line string",
+    )
+    rows = {row["_source_line"]: row.asDict() for row in landing.bronze_scan_lines(lines).collect()}
+    for i, (_, written) in enumerate(WRITTEN):
+        values = {name: value for name, value in rows[i].items() if not name.startswith("_") and value is not None}
+        assert values == written and not rows[i]["_parse_error"]
+    assert (rows[99]["_parse_error"], rows[99]["_raw_record"], rows[99]["room"]) == (True, "{broken} é", None)

@@ -110,3 +110,11 @@ def test_health_from_aggregate_matches_direct_health(spark):
     direct = metrics.device_health(silver)
     derived = metrics.health_from_aggregate(metrics.device_aggregate(silver))
     assert direct.exceptAll(derived).count() == 0 and derived.exceptAll(direct).count() == 0
+
+
+def test_registry_rejects_an_empty_document_among_others(spark, tmp_path):
+    (tmp_path / "a.json").write_text('[{"building_id": "mill"}]')
+    assert read_registry(spark, str(tmp_path)).count() == 1
+    (tmp_path / "b.json").write_text("")
+    with pytest.raises(ValueError, match="1 of 2 documents"):
+        read_registry(spark, str(tmp_path))
