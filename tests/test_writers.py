@@ -14,6 +14,7 @@ from sensorhouse.plans.typed import write_typed_silver
 from sensorhouse.sources.landing import append_json_lines, read_landing_files
 from sensorhouse.sources.registry import read_registry, registry_documents
 from sensorhouse.settings import EVENT_FIELDS
+from sensorhouse.sources.snapshots import publish_tables, published_versions, read_published
 from sensorhouse.sources.tables import buildings, sensor_events
 from tests.reference import assert_frame_equal_rows, data_dir
 
@@ -28,13 +29,35 @@ def test_gold_layer_counts_and_laws(spark):
     assert silver_rows == run.written
     for name, key in [("location_metrics", "total_events"), ("hourly_metrics", "event_count"),
                       ("device_health", "total_events")]:
-        table = spark.read.parquet(f"{out}/gold/{name}")
+        (table,) = read_published(spark, f"{out}/gold", name)
         assert table.count() == counts[name]
         assert table.agg(F.sum(key)).first()[0] == silver_rows
     again = refresh.write_gold_layer(spark, run.silver_path, f"{out}/gold")
     assert again == counts
 
 
+def test_tables_are_published_together(spark):
+    folder = tempfile.mkdtemp(prefix="published-")
+    with pytest.raises(LookupError):
+        read_published(spark, folder, "rooms")
+    assert publish_tables(spark, {"rooms": spark.range(3), "hours": spark.range(5)}, folder) == {"rooms": 3, "hours": 5}
+    (before,) = read_published(spark, folder, "rooms")
+
+    # The second table of this run fails after the first was written; readers keep both tables of the run before.
+    broken = spark.range(4).select(F.raise_error(F.lit("made to fail")).alias("id"))
+    with pytest.raises(Exception, match="made to fail"):
+        publish_tables(spark, {"rooms": spark.range(7), "hours": broken}, folder)
+    assert [table.count() for table in read_published(spark, folder, "rooms", "hours")] == [3, 5]
+
+    publish_tables(spark, {"rooms": spark.range(8), "hours": spark.range(0)}, folder)
+    assert [table.count() for table in read_published(spark, folder, "rooms", "hours")] == [8, 0]
+    assert [table.count() for table in read_published(spark, folder, "rooms", "hours", version=1)] == [3, 5]
+    assert before.count() == 3
+    versions = published_versions(spark, folder).orderBy("version").collect()
+    assert [(row.version, row.row_counts["rooms"]) for row in versions] == [(1, 3), (2, 8)]
+    assert all(row.published_at for row in versions)
+
+
 def test_gold_layer_needs_silver(spark):
     with pytest.raises(Exception):
         refresh.write_gold_layer(spark, os.path.join(tempfile.mkdtemp(), "absent"), tempfile.mkdtemp())
