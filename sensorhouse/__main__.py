@@ -19,6 +19,7 @@ from pyspark.sql import SparkSession
 from sensorhouse.plans import (
     catalog,
     estimates,
+    facility,
     faults,
     gold,
     insights,
@@ -37,8 +38,9 @@ JOBS = {
                  "duplicate_report", "quality_by_device"]),
         (insights, ["busiest_devices", "building_metrics", "daily_energy_by_building",
                     "hourly_energy_by_room_type", "device_hourly_coverage", "late_events", "moved_devices",
-                    "room_renames", "offline_intervals", "reading_anomalies", "device_uptime",
+                    "room_renames", "device_location_history", "overheating_episodes", "offline_intervals", "reading_anomalies", "device_uptime",
                     "room_occupancy_profile"]),
+        (facility, ["operations_dashboard", "unoccupied_energy"]),
         (estimates, ["approx_unique_devices", "approx_temperature_quantiles", "approx_heavy_devices"]),
         (faults, ["inject_faults", "inject_duplicates", "fault_detection_check"]),
         (catalog, ["flatten_buildings", "rooms_without_template", "device_catalog", "catalog_mismatches",

@@ -9,6 +9,7 @@ import os
 
 import duckdb
 import pandas as pd
+from pyspark.sql.types import IntegralType
 
 
 def data_dir(scale: str) -> str:
@@ -71,7 +72,11 @@ def _close(a, b) -> bool:
 
 def assert_same(spark_df, sql: str, folder: str) -> None:
     """The Spark answer equals the SQL answer as a multiset of rows, columns in order."""
-    assert_frame_equal_rows(spark_df.toPandas(), duck_frame(sql, folder))
+    got = spark_df.toPandas()
+    for field in spark_df.schema:
+        if isinstance(field.dataType, IntegralType):  # pandas turns whole numbers with nulls into floats with NaN
+            got[field.name] = got[field.name].astype("Int64")
+    assert_frame_equal_rows(got, duck_frame(sql, folder))
 
 
 def assert_frame_equal_rows(got: pd.DataFrame, want: pd.DataFrame) -> None:

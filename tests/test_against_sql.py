@@ -2,7 +2,7 @@
 
 import pytest
 
-from sensorhouse.plans import catalog, faults, gold, insights, refresh, typed
+from sensorhouse.plans import catalog, facility, faults, gold, insights, refresh, typed
 from tests.reference import assert_same, data_dir
 
 JOBS = [
@@ -33,6 +33,8 @@ JOBS = [
     (insights, "reading_anomalies"),
     (insights, "device_uptime"),
     (insights, "room_occupancy_profile"),
+    (facility, "operations_dashboard"),
+    (facility, "unoccupied_energy"),
     (faults, "inject_faults"),
     (faults, "inject_duplicates"),
     (faults, "fault_detection_check"),
