@@ -221,5 +221,5 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
                     yield pa.RecordBatch.from_pylist(held, schema=schema)
 
     files = spark.read.schema(_FILES).parquet(f"{folder}/{MANIFEST}").select("name")
-    # One file is one unit of work, and their number follows the data.
-    return files.repartition("name").mapInArrow(read, _RECORDS)
+    # About one file to a task.  The number is given, as Spark would merge so small a table of names into one task.
+    return files.repartition(max(1, files.count())).mapInArrow(read, _RECORDS)

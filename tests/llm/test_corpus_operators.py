@@ -284,6 +284,13 @@ def test_warc_round_trip_and_reruns(spark):
         payload = (html or "").encode()
         assert (rows[page].payload_bytes, rows[page].payload_digest) == (len(payload), hashlib.sha256(payload).hexdigest())
     assert {i: r.refers_to for i, r in rows.items() if r.record_type == "revisit"} == {50: 40}
+    assert warc.read_warc(spark, folders[0]).select(F.spark_partition_id()).distinct().count() > 1
+
+
+def test_warc_of_no_pages(spark):
+    folder = new_run_folder(spark, "warc-test")
+    assert warc.write_warc(spark.createDataFrame([], "page_id long, url string, html string"), folder).isEmpty()
+    assert warc.read_warc(spark, folder).isEmpty()
 
 
 def test_mix_reaches_targets_and_is_repeatable(spark, documents, empty):
