@@ -1,12 +1,14 @@
 """Cheap estimates with stated error bounds.
 
-Distinct counts use HyperLogLog++ sketches and quantiles use Greenwald-Khanna
+Distinct counts use HyperLogLog sketches and quantiles use Greenwald-Khanna
 summaries; both are built per partition and merged, so no group's rows are
 ever gathered in one place.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,11 +16,18 @@ from sensorhouse.functions.timefn import utc_hour
 
 
 def approx_unique_devices(silver: DataFrame, relative_sd: float = 0.01) -> DataFrame:
-    """Estimated distinct devices per building and UTC hour."""
+    """Estimated distinct devices per building and UTC hour.
+
+    A sketch starts as a short list of the devices seen and grows with them, up
+    to the size that ``relative_sd`` asks for, so many small groups stay small.
+    """
+    log_size = max(math.ceil(2 * math.log2(1.04 / relative_sd)), 4)
+    # A sketch passes over empty strings; with a prefix an empty device_id counts as a device.
+    device = F.concat(F.lit("="), "device_id")
     return (
         silver.withColumn("event_hour", utc_hour("timestamp"))
         .groupBy("building_id", "event_hour")
-        .agg(F.approx_count_distinct("device_id", relative_sd).alias("approx_devices"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg(device, log_size)).alias("approx_devices"))
     )
 
 

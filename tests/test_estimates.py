@@ -3,6 +3,9 @@
 import numpy as np
 import pytest
 
+from pyspark.sql import functions as F
+
+from sensorhouse.operators.estimates import approx_unique_devices
 from sensorhouse.plans import estimates
 from sensorhouse.plans.silver_sql import TYPED_SILVER_SQL
 from tests.reference import data_dir, duck_frame
@@ -26,6 +29,29 @@ def test_unique_devices_within_error(spark, scale):
     assert (err > np.maximum(1, 0.05 * m.c)).mean() <= 0.05
 
 
+def _shuffled_bytes(plan) -> int:
+    size = plan.metrics().get("dataSize")
+    children = plan.children()
+    below = sum(_shuffled_bytes(children.apply(i)) for i in range(children.size()))
+    return below + (size.get().value() if size.isDefined() else 0)
+
+
+def test_a_device_count_takes_no_more_memory_than_its_devices(spark):
+    hours = 3000
+    readings = spark.range(2 * hours).select(
+        F.lit("harbour").alias("building_id"),
+        F.timestamp_seconds(F.col("id") % hours * 3600).alias("timestamp"),
+        F.when(F.col("id") < hours, "").otherwise("sensor_0417").alias("device_id"),  # an empty id is an id
+    )
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        counts = approx_unique_devices(readings)
+        assert [r.approx_devices for r in counts.collect()] == [2] * hours
+        assert _shuffled_bytes(counts._jdf.queryExecution().executedPlan()) < 1000 * hours
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_quantiles_within_rank_error(spark, scale):
     folder = data_dir(scale)
