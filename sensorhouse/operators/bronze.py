@@ -65,7 +65,9 @@ def is_blank(line: Column) -> Column:
 
 
 def stripped(line: Column) -> Column:
-    return F.regexp_replace(line, f"^{WHITE_SPACE}+|{WHITE_SPACE}+$", "")
+    # Most lines run from brace to brace; the pattern, which tries every character, is for the others.
+    bare = line.startswith("{") & line.endswith("}")
+    return F.when(bare, F.make_valid_utf8(line)).otherwise(F.regexp_replace(line, f"^{WHITE_SPACE}+|{WHITE_SPACE}+$", ""))
 
 
 def parse_lines(lines: DataFrame, file_col: str = "source_file", line_col: str = "line_no") -> DataFrame:
