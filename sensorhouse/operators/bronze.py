medallion_refresh: read the landing files twice instead of three times

Symptom: Before anything was parsed, a job of its own read every landing file from start to end.
Evidence: Spark's event log over 536,261 lines in 2,737 files: preparing the parse asked for the number of partitions, which first ran the job that counts each file's lines; the parse then ran that job again.
Fix: Input of at least as many files as there are cores is no longer asked for its partitions, since the scan spreads it over the cores by itself.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1154 -> 1121 s, shuffle 2.68 -> 2.67 GB, spill 0.00 -> 0.00 GB, read 11.07 -> 7.55 GB, longest task 19 -> 16 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 4636 -> 4308 s, shuffle 16.64 -> 16.64 GB, spill 0.00 -> 0.00 GB, read 67.91 -> 46.33 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 604 -> 570 MB; with hot keys, at 1 GB of input CPU 1205 -> 1006 s, shuffle 2.68 -> 2.67 GB, spill 0.00 -> 0.00 GB, read 11.07 -> 7.55 GB, longest task 19 -> 14 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -50,6 +50,10 @@ def spread_small_input(df: DataFrame) -> DataFrame:
     if df.isStreaming:
         return df
     cores = df.sparkSession.sparkContext.defaultParallelism
+    # The scan spreads as many files as there are cores by itself.  Asking for the partitions of
+    # numbered landing lines would first run the job that counts the lines of every file.
+    if len(df.inputFiles()) >= cores:
+        return df
     return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
 
 

@@ -6,6 +6,7 @@ import tempfile
 import pandas as pd
 import pytest
 
+from sensorhouse.operators import bronze
 from sensorhouse.plans import landing
 from sensorhouse.sources.landing import read_landing_files
 from tests import landing_reference as ref
@@ -73,6 +74,17 @@ def test_line_numbers_survive_many_splits(spark):
     assert list(small.line) == ["a", "", "b"]
 
 
+def test_preparing_the_parse_of_many_files_runs_no_job(spark):
+    root = tempfile.mkdtemp(prefix="landing-")
+    for n in range(2 * spark.sparkContext.defaultParallelism):
+        _write(root, f"{n}.jsonl", "{}\n\nnot json\n")  # made up for this test
+    context = spark.sparkContext
+    before = set(context.statusTracker().getJobIdsForGroup(None))
+    parsed = bronze.parse_lines(read_landing_files(spark, root))
+    assert set(context.statusTracker().getJobIdsForGroup(None)) == before
+    assert sorted({(r["_source_line"], r["_parse_error"]) for r in parsed.collect()}) == [(1, False), (3, True)]
+
+
 def test_empty_landing_gives_empty_outputs_with_schemas(spark):
     root = tempfile.mkdtemp(prefix="landing-")
     _write(root, "empty.jsonl", "")
