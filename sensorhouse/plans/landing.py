medallion_refresh: count valid lines while the quarantine is written

Symptom: After Silver was written, the stored parse was read once more, only to count its valid lines.
Evidence: Spark's event log over 536,261 lines: a separate count of two stages read all 115 MB of the stored parse.
Fix: The write of the quarantine passes every line anyway, so the loaded and the rejected lines are both counted there; the number of duplicates follows from these and the rows written.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1154 -> 1121 s, shuffle 2.68 -> 2.67 GB, spill 0.00 -> 0.00 GB, read 11.07 -> 7.55 GB, longest task 19 -> 16 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 4636 -> 4308 s, shuffle 16.64 -> 16.64 GB, spill 0.00 -> 0.00 GB, read 67.91 -> 46.33 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 604 -> 570 MB; with hot keys, at 1 GB of input CPU 1205 -> 1006 s, shuffle 2.68 -> 2.67 GB, spill 0.00 -> 0.00 GB, read 11.07 -> 7.55 GB, longest task 19 -> 14 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -82,12 +82,14 @@ def run_silver_layer(
     # Both outputs and the counts read one parse of the landing lines.
     typed = bronze.typed_lines(lines, rules).persist(StorageLevel.MEMORY_AND_DISK)
 
-    rejected_obs = Observation("rejected")
+    # The quarantine's write passes every line, so it counts the valid ones too.  A count observed
+    # while Silver is written would see rows twice, since its sort samples its input.
+    lines_obs = Observation("lines")
     rejected = (
-        typed.filter(~F.col("_ok"))
+        typed.observe(lines_obs, F.count(F.lit(1)).alias("loaded"), F.count_if(~F.col("_ok")).alias("rejected"))
+        .filter(~F.col("_ok"))
         .withColumn("_raw_record", F.col("_line_text"))
         .select(*QUARANTINE_COLUMNS)
-        .observe(rejected_obs, F.count(F.lit(1)).alias("n"))
     )
     rejected.write.mode("overwrite").options(**JSON_LINES_OPTIONS).json(quarantine_path)
 
@@ -98,16 +100,14 @@ def run_silver_layer(
         "event_date"
     ).parquet(silver_path)
 
-    rejected_n, written_n = rejected_obs.get["n"], written_obs.get["n"]
-    # The sort samples its input, so a count observed below it would see rows twice.
-    valid_n = typed.filter("_ok").count()
+    loaded_n, rejected_n, written_n = lines_obs.get["loaded"], lines_obs.get["rejected"], written_obs.get["n"]
     typed.unpersist()
     run = LandingRun(
         silver_path,
         quarantine_path,
-        loaded=rejected_n + valid_n,
+        loaded=loaded_n,
         rejected=rejected_n,
-        duplicates_removed=valid_n - written_n,
+        duplicates_removed=loaded_n - rejected_n - written_n,
         written=written_n,
     )
     log.info(

@@ -1,5 +1,6 @@
 """Landing-line jobs against a plain-Python statement of the same rules."""
 
+import json
 import os
 import tempfile
 
@@ -10,6 +11,7 @@ from sensorhouse.operators import bronze
 from sensorhouse.plans import landing
 from sensorhouse.sources.landing import read_landing_files
 from tests import landing_reference as ref
+from tests.events import event
 from tests.reference import assert_frame_equal_rows, data_dir
 
 JOBS = [
@@ -85,6 +87,19 @@ def test_preparing_the_parse_of_many_files_runs_no_job(spark):
     assert sorted({(r["_source_line"], r["_parse_error"]) for r in parsed.collect()}) == [(1, False), (3, True)]
 
 
+def test_silver_run_counts_while_it_writes(spark, monkeypatch):
+    good = json.dumps(event(event_id="reading-a", timestamp="2026-03-04T09:15:00Z"))
+    rows = [("f", n, None, line) for n, line in enumerate([good, good, "", "not json", good.replace("66.5", "900")], 1)]
+    lines = spark.createDataFrame(rows, "source_file string, line_no bigint, arrived_at timestamp, line string")
+
+    def counted(frame):
+        raise AssertionError("the lines were read once more to count them")
+
+    monkeypatch.setattr(type(lines), "count", counted)
+    run = landing.run_silver_layer(lines, tempfile.mkdtemp(prefix="silver-"))
+    assert (run.loaded, run.rejected, run.duplicates_removed, run.written) == (4, 2, 1, 1)
+
+
 def test_empty_landing_gives_empty_outputs_with_schemas(spark):
     root = tempfile.mkdtemp(prefix="landing-")
     _write(root, "empty.jsonl", "")
