@@ -69,6 +69,19 @@ def test_device_in_two_rooms_gives_two_health_rows(spark):
     assert metrics.device_health(typed_frame(spark, rows)).count() == 2
 
 
+def test_device_health_reads_stored_silver_once(spark, tmp_path):
+    late = ts(2026, 3, 4, 12, 0)
+    rows = [event(event_id="a", timestamp=late - dt.timedelta(minutes=30)), event(event_id="b", device_id=None, timestamp=late)]
+    typed_frame(spark, rows).write.parquet(str(tmp_path / "silver"))
+    health = metrics.device_health(spark.read.parquet(str(tmp_path / "silver")))
+    # A reading without a device has no row, but its time counts as the latest.
+    assert [(r.device_id, r.minutes_since_last_event, r.device_status) for r in health.collect()] == [("sensor_0417", 30.0, "offline")]
+    plan = health._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+    assert "ReusedExchange" in plan
+    empty = metrics.device_health(typed_frame(spark, rows).limit(0))
+    assert empty.count() == 0 and empty.columns == health.columns
+
+
 def test_first_arrival_wins_even_with_earlier_timestamp(spark):
     rows = [event(event_id="x", temperature=70.0, timestamp=ts(2026, 3, 4, 12)),
             event(event_id="x", temperature=71.0, timestamp=ts(2026, 3, 4, 11))]
