stream_silver_layer: look at each parsed value once when typing landing lines

Symptom: Giving parsed landing lines their types took far longer than parsing them.
Evidence: The plan worked out the kind of a value 48 times for 14 fields, and each number again for every check on it.
Fix: The fields are typed in steps, so that kinds and numbers are worked out once and then used by name. All jobs over landing lines share this code.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1991 -> 1617 s, shuffle 1.70 -> 1.70 GB, spill 0.00 -> 0.00 GB, read 4.88 -> 4.88 GB, longest task 33 -> 20 s, peak JVM execution memory of a task 218 -> 218 MB; at 6 GB of input CPU 8294 -> 6012 s, shuffle 10.36 -> 10.37 GB, spill 0.00 -> 0.00 GB, read 29.64 -> 29.64 GB, longest task 21 -> 23 s, peak JVM execution memory of a task 218 -> 218 MB; with hot keys, at 1 GB of input CPU 1919 -> 1316 s, shuffle 1.70 -> 1.70 GB, spill 0.00 -> 0.00 GB, read 4.88 -> 4.88 GB, longest task 25 -> 15 s, peak JVM execution memory of a task 218 -> 218 MB.

@@ -46,14 +46,13 @@ def _number_token(key: str) -> str:
     )
 
 
-def json_value_text(v: Column, line: Column, key: str) -> Column:
+def json_value_text(v: Column, kind: Column, line: Column, key: str) -> Column:
     """A value of key ``key`` as text: a JSON string's content, a number as written
     in the line (72.50 stays 72.50), and JSON text for booleans, arrays and objects.
 
-    The line may give the same key in a nested object too, so the text found in
+    ``kind`` is the value's :func:`variant_kind`.  The line may give the same key in a nested object too, so the text found in
     it counts only if it is the same number.
     """
-    kind = variant_kind(v)
     found = F.regexp_extract(line, _number_token(key), 1)
     written = F.when(found.try_cast("double") == F.variant_get(v, "$", "double"), found)
     return (
@@ -63,15 +62,21 @@ def json_value_text(v: Column, line: Column, key: str) -> Column:
     )
 
 
-def reading_from_variant(v: Column) -> Column:
-    """A finite double from a JSON number or a plain-decimal string, else null."""
-    kind = variant_kind(v)
+def reading_from_variant(v: Column, kind: Column) -> Column:
+    """A double from a JSON number or a plain-decimal string, else null; ``kind`` is the value's :func:`variant_kind`.
+
+    Numbers too large for a double are infinite: see :func:`finite_or_null`.
+    """
     text = variant_text(v)
-    number = (
+    return (
         F.when(kind.rlike(_NUMBER_KIND), F.variant_get(v, "$", "double"))
         .when((kind == "STRING") & text.rlike(PLAIN_DECIMAL), F.trim(text).try_cast("double"))
     )
-    return F.when(is_finite(number), number)
+
+
+def finite_or_null(x: Column) -> Column:
+    """An ordinary number as it is; null for NaN and infinities."""
+    return F.when(is_finite(x), x)
 
 
 def whole_number(x: Column) -> Column:

@@ -16,10 +16,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType, VariantType
 
 from sensorhouse.functions.coercion import (
+    finite_or_null,
     json_value_text,
     reading_from_variant,
     timestamp_from_text,
-    variant_string,
+    variant_kind,
+    variant_text,
     whole_number,
 )
 from sensorhouse.operators.barriers import fence
@@ -135,28 +137,33 @@ def event_text(parsed: DataFrame, folder: str) -> DataFrame:
     return reader.json(folder).select("_source_file", "_source_line", "_parse_error", "_raw_record", *[f"_event.{c}" for c in EVENT_FIELDS])
 
 
-def coerced_fields() -> list[Column]:
-    """The 14 typed event fields from ``_event``, in order."""
-    def ev(c: str) -> Column:
-        return F.col(f"_event.{c}")
-
+def field_values() -> list[Column]:
+    """The 14 event fields from ``_event`` and the kinds of its values, in order: texts, numbers and the timestamp's text."""
     out = []
     for c in EVENT_FIELDS:
+        value, kind = F.col(f"_event.{c}"), F.col(f"_kind_{c}")
         if c in TEXT_FIELDS:
-            out.append(json_value_text(ev(c), F.col("_line_text"), c).alias(c))
-        elif c == "floor":
-            out.append(whole_number(reading_from_variant(ev(c))).alias(c))
+            out.append(json_value_text(value, kind, F.col("_line_text"), c).alias(c))
         elif c == "timestamp":
-            out.append(timestamp_from_text(variant_string(ev(c))).alias(c))
-        elif c in READINGS:
-            out.append(reading_from_variant(ev(c)).alias(c))
+            out.append(F.when(kind == "STRING", variant_text(value)).alias(c))
+        elif c == "floor" or c in READINGS:
+            out.append(reading_from_variant(value, kind).alias(c))
     return out
 
 
 def coerce(parsed: DataFrame) -> DataFrame:
-    """Typed rows: location and metadata columns, then the 14 coerced event fields."""
+    """Typed rows: location and metadata columns, then the 14 coerced event fields.
+
+    Each step names what the next one uses several times.  In one large
+    expression, Spark would work out the same value anew for every use.
+    """
     keep = [c for c in parsed.columns if c != "_event"]
-    return fence(parsed.select(*keep, *coerced_fields()))
+    known = parsed.select("*", *[variant_kind(F.col(f"_event.{c}")).alias(f"_kind_{c}") for c in EVENT_FIELDS])
+    values = known.select(*keep, *field_values())
+    finite = values.withColumns({c: finite_or_null(F.col(c)) for c in ("floor", *READINGS)})
+    return fence(
+        finite.withColumns({"floor": whole_number(F.col("floor")), "timestamp": timestamp_from_text(F.col("timestamp"))})
+    )
 
 
 def typed_lines(

@@ -1,6 +1,7 @@
 """Plan shape: filters and columns reach the scan, no Python in batch plans, no single-task windows."""
 
 from sensorhouse.plans import gold, insights, landing, typed
+from sensorhouse.settings import EVENT_FIELDS
 from tests.reference import data_dir
 
 
@@ -34,6 +35,11 @@ def test_landing_parse_runs_once_per_line(spark):
     assert plan.count("from_json") == 1
 
 
+def test_the_kind_of_each_landing_value_is_found_once(spark):
+    plan = landing.coerce_events(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("schemaOfVariant") == len(EVENT_FIELDS)
+
+
 def _single_partition_inputs(plan: str) -> list[str]:
     lines = plan.split("\n")
     return [lines[i + 1].strip() for i, line in enumerate(lines[:-1]) if "Exchange SinglePartition" in line]
