stream_silver_layer: work out a landing file's path and lines once per file

Symptom: Cutting landing files into lines took over a third of the time that reading, parsing and typing them took.
Evidence: Over 536,261 lines in 2,737 files, the cut took 6.1 of 15.2 seconds: the file's path was decoded twice for every line, and a pattern went over each whole file only to remove its last line break.
Fix: The path is decoded before a file is cut, and the empty rest after the last line break is dropped from the list of lines. A blank line at the end of a file now has its number like any other; Silver and the quarantine skip blank lines as before.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1991 -> 1617 s, shuffle 1.70 -> 1.70 GB, spill 0.00 -> 0.00 GB, read 4.88 -> 4.88 GB, longest task 33 -> 20 s, peak JVM execution memory of a task 218 -> 218 MB; at 6 GB of input CPU 8294 -> 6012 s, shuffle 10.36 -> 10.37 GB, spill 0.00 -> 0.00 GB, read 29.64 -> 29.64 GB, longest task 21 -> 23 s, peak JVM execution memory of a task 218 -> 218 MB; with hot keys, at 1 GB of input CPU 1919 -> 1316 s, shuffle 1.70 -> 1.70 GB, spill 0.00 -> 0.00 GB, read 4.88 -> 4.88 GB, longest task 25 -> 15 s, peak JVM execution memory of a task 218 -> 218 MB.

@@ -184,25 +184,16 @@ def landing_line_stream(spark: SparkSession, landing_root: str, files_per_batch:
         .options(**_file_limit(files_per_batch))
         .load(landing_root)
         .select(
-            F.col("_metadata.file_path").alias("_path"),
+            relative_path(F.col("_metadata.file_path"), landing_root).alias("source_file"),
             F.col("_metadata.file_modification_time").alias("arrived_at"),
-            "value",
+            F.split("value", r"\r\n?|\n").alias("_parts"),
         )
     )
-    body = F.regexp_replace("value", r"(\r\n|\r|\n)$", "")
-    lines = files.select(
-        "_path",
-        "arrived_at",
-        F.posexplode(F.when(F.col("value") == "", F.array()).otherwise(F.split(body, r"\r\n|\r|\n"))).alias(
-            "_pos", "line"
-        ),
-    )
-    return lines.select(
-        relative_path(F.col("_path"), landing_root).alias("source_file"),
-        (F.col("_pos") + 1).cast("bigint").alias("line_no"),
-        "arrived_at",
-        "line",
-    )
+    # What follows a file's last line break is a line only if it is not empty.
+    last_is_empty = F.element_at("_parts", -1) == ""
+    whole_lines = F.when(last_is_empty, F.slice("_parts", 1, F.size("_parts") - 1)).otherwise(F.col("_parts"))
+    lines = files.select("source_file", "arrived_at", F.posexplode(whole_lines).alias("_pos", "line"))
+    return lines.select("source_file", (F.col("_pos") + 1).cast("bigint").alias("line_no"), "arrived_at", "line")
 
 
 def start_landing_silver(

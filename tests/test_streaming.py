@@ -27,3 +27,18 @@ def test_many_small_landing_files_share_tasks_and_state_is_on_disk(spark, tmp_pa
     tasks = [tracker.getStageInfo(stage).numTasks for job in jobs for stage in job.stageIds]
     assert tasks and max(tasks) < files
     assert "rocksdbCommitFlushLatency" in queries[0].lastProgress["stateOperators"][0]["customMetrics"]
+
+
+def test_landing_files_are_split_at_every_line_break(spark, tmp_path):
+    texts = {"a b+c.jsonl": "one\r\ntwo\r\rfour\n\n", "open.jsonl": "one\n\ttwo", "blank.jsonl": "\n", "empty.jsonl": ""}
+    (tmp_path / "landing").mkdir()
+    for name, text in texts.items():
+        (tmp_path / "landing" / name).write_bytes(text.encode())
+    lines = stream_silver.landing_line_stream(spark, str(tmp_path / "landing"))
+    query = lines.writeStream.format("memory").queryName("split_lines").trigger(availableNow=True).start()
+    stream_silver.await_all([query])
+    found = [(r.source_file, r.line_no, r.line) for r in spark.table("split_lines").orderBy("source_file", "line_no").collect()]
+    assert found == [
+        *[("a b+c.jsonl", n, line) for n, line in enumerate(["one", "two", "", "four", ""], 1)],
+        ("blank.jsonl", 1, ""), ("open.jsonl", 1, "one"), ("open.jsonl", 2, "\ttwo"),
+    ]
